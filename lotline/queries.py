@@ -87,3 +87,132 @@ def wording_by_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wording differs by price band: keyword, length, word and '!' means per band."""
     return tf.wording_by_price_range(_listings(spark, data_dir),
                                      word_resources(spark, data_dir, lexicon=False))
+
+
+# Profiles ---------------------------------------------------------------------
+
+from lotline.operators import clean as cl
+from lotline.operators import profile as pr
+from lotline.operators.quantiles import approx_medians
+from lotline.schema import MEDIAN_COLUMNS
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts, and each column's name, type and present values."""
+    return pr.table_profile(_listings(spark, data_dir))
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five listing rows in uid order."""
+    return pr.preview(_listings(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per listing column, and their total."""
+    return pr.null_counts(_listings(spark, data_dir))
+
+
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per price band with their percentage, largest first."""
+    return pr.class_distribution(_listings(spark, data_dir))
+
+
+def geo_class_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per 1/16-degree map cell and price band."""
+    return pr.geo_class_grid(_listings(spark, data_dir))
+
+
+# Cleaning ---------------------------------------------------------------------
+
+def fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact medians of ten numeric columns and modes of city, homeType and hasSpa."""
+    return cl.fill_values_table(spark, cl.fit_fill_values(_listings(spark, data_dir)))
+
+
+def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass approximate medians of the ten numeric listing columns."""
+    return approx_medians(_listings(spark, data_dir), MEDIAN_COLUMNS)
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with null and NaN numerics filled by exact column medians."""
+    df = _listings(spark, data_dir)
+    return cl.impute_median(df, cl.FillValues(medians=cl.fit_fill_values(df, MEDIAN_COLUMNS, []).medians))
+
+
+def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with null city, homeType and hasSpa filled by column modes."""
+    df = _listings(spark, data_dir)
+    return cl.impute_mode(df, cl.fit_fill_values(df, [], cl.MODE_COLUMNS))
+
+
+def clean_and_engineer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed listings with the four engineered numbers."""
+    return cl.clean_and_engineer(_listings(spark, data_dir))
+
+
+def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four engineered numbers from values as stored, as scoring derives them."""
+    return cl.derived_features(_listings(spark, data_dir))
+
+
+def property_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age in years against the fixed reference year."""
+    from pyspark.sql import functions as F
+
+    df = _listings(spark, data_dir)
+    return df.select("uid", cl.property_age(F.col("yearBuilt")).alias("property_age"))
+
+
+# Model quality over stored predictions ----------------------------------------
+
+from lotline.operators import evaluate as ev
+
+
+def _scored(spark: SparkSession, data_dir: str, keep_null_actual: bool = False) -> DataFrame:
+    return ev.scored_rows(read_table(spark, data_dir, "price_predictions"), keep_null_actual)
+
+
+def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored listing's largest class probability."""
+    return ev.prediction_confidence(read_table(spark, data_dir, "price_predictions"))
+
+
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of scored listings predicted correctly."""
+    return ev.accuracy(_scored(spark, data_dir))
+
+
+def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per band."""
+    return ev.class_report(_scored(spark, data_dir))
+
+
+def report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro and support-weighted averages of the class report."""
+    return ev.report_averages(ev.class_report(_scored(spark, data_dir)))
+
+
+def mean_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean largest class probability of scored listings."""
+    return ev.mean_confidence(_scored(spark, data_dir))
+
+
+def confidence_by_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean confidence per predicted band."""
+    return ev.confidence_by_predicted(_scored(spark, data_dir))
+
+
+def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored listings per (actual, predicted) band pair."""
+    return ev.predicted_vs_actual(_scored(spark, data_dir))
+
+
+def accuracy_by_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, correct rows and accuracy to four places per actual band."""
+    return ev.accuracy_by_actual(_scored(spark, data_dir))
+
+
+def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, correct, accuracy and mean confidence over stored predictions."""
+    return ev.backtest_summary(_scored(spark, data_dir, keep_null_actual=True))
