@@ -216,3 +216,47 @@ def accuracy_by_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, correct, accuracy and mean confidence over stored predictions."""
     return ev.backtest_summary(_scored(spark, data_dir, keep_null_actual=True))
+
+
+# Scoring requests -------------------------------------------------------------
+
+from lotline.operators import validate as va
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "score_requests")
+
+
+def request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and required key: sent or not, JSON type, value text, body validity."""
+    return va.request_parse(_requests(spark, data_dir))
+
+
+def request_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests send each required key, and as which JSON type."""
+    return va.request_field_types(_requests(spark, data_dir))
+
+
+def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The required keys each request leaves out, in declared order."""
+    return va.required_fields(_requests(spark, data_dir))
+
+
+def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's validity and first error."""
+    return va.validate_rules(_requests(spark, data_dir))
+
+
+def validation_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per validation outcome."""
+    return va.validation_error_counts(_requests(spark, data_dir))
+
+
+def spa_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spa value of each request as an integer flag, accepting booleans."""
+    return va.spa_flag(_requests(spark, data_dir))
+
+
+def scoring_requests_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: requests, valid requests, position range and timing."""
+    return va.requests_by_batch(_requests(spark, data_dir))
