@@ -260,3 +260,70 @@ def spa_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_requests_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: requests, valid requests, position range and timing."""
     return va.requests_by_batch(_requests(spark, data_dir))
+
+
+# Model inputs and sampling ----------------------------------------------------
+
+from pyspark.sql import functions as F
+
+from lotline.operators import encode as en
+from lotline.operators import sampling as sm
+from lotline.operators.text_features import price_numeric
+from lotline.schema import LABEL
+
+
+def label_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price band as its order 1..5."""
+    df = _listings(spark, data_dir)
+    return df.select("uid", LABEL, price_numeric(F.col(LABEL)).alias("price_numeric"))
+
+
+def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's band as a 0-based index among the bands present."""
+    df = _listings(spark, data_dir)
+    classes = en.present_classes(df)
+    return df.select("uid", LABEL, en.label_index(F.col(LABEL), classes).alias("label_index"))
+
+
+def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned labelled rows: key, 15 numeric and 2 categorical features, label."""
+    return en.feature_projection(_listings(spark, data_dir))
+
+
+def scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population std of the 15 numeric model features."""
+    return en.fit_scaler(feature_projection(spark, data_dir)).to_frame(spark)
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 numeric features standardised with their fitted statistics."""
+    fp = feature_projection(spark, data_dir)
+    return en.standard_scale(fp, en.fit_scaler(fp))
+
+
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """city and homeType as indicator arrays over the categories seen."""
+    fp = feature_projection(spark, data_dir)
+    return en.one_hot_frame(fp, en.fit_categories(fp, "city"), en.fit_categories(fp, "homeType"))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's model input array with named slots."""
+    fp = feature_projection(spark, data_dir).cache()
+    return en.assemble_features(fp, en.fit_scaler(fp), en.fit_categories(fp, "city"),
+                                en.fit_categories(fp, "homeType"))
+
+
+def sample_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Exactly min(n, rows) listing rows, seeded and repeatable."""
+    return sm.sample_n(_listings(spark, data_dir), n)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled listings split 80/20 with each band's exact test quota."""
+    return sm.stratified_split(_listings(spark, data_dir)).select("uid", LABEL, "split")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Labelled listings in k class-balanced folds."""
+    return sm.folds(_listings(spark, data_dir), k).select("uid", LABEL, "fold")
