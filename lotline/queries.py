@@ -327,3 +327,126 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Labelled listings in k class-balanced folds."""
     return sm.folds(_listings(spark, data_dir), k).select("uid", LABEL, "fold")
+
+
+# Price model ------------------------------------------------------------------
+
+from lotline.plans import model_store as ms
+from lotline.plans import score as sc
+from lotline.plans import train as tr
+from lotline.session import shared_dir
+
+
+def _model(spark: SparkSession, data_dir: str):
+    return ms.trained_model(spark, data_dir, lambda: _listings(spark, data_dir))
+
+
+def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit preprocessing and a default forest (100 trees, depth 10) on the training
+    split and score the test rows."""
+    split, _ = tr.prepare_training_rows(_listings(spark, data_dir))
+    split = split.checkpoint()
+    model = tr.fit_model(split.where(F.col("split") == "train"), tr.DEFAULT_SETTING)
+    held = tr.holdout_predictions(model, split.where(F.col("split") == "test"))
+    return held.select("uid", "actual", "predicted", "probabilities")
+
+
+def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole training job (run once per data folder; the model is saved)."""
+    _, home = _model(spark, data_dir)
+    s = ms.read_summary(spark, home)
+    row = [(s["n_rows_read"], s["n_labelled"], s["n_train"], s["n_test"], s["best_params"], s["cv_mean"],
+            s["cv_std"], s["test_accuracy"], s["weighted_precision"], s["weighted_recall"], s["weighted_f1"],
+            s["mean_confidence"])]
+    return spark.createDataFrame(row, "n_rows_read bigint, n_labelled bigint, n_train bigint, n_test bigint, "
+                                      "best_params string, cv_mean double, cv_std double, test_accuracy double, "
+                                      "weighted_precision double, weighted_recall double, weighted_f1 double, "
+                                      "mean_confidence double")
+
+
+def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 search trials with their 3-fold accuracy and rank."""
+    _, home = _model(spark, data_dir)
+    return ms.read_report(spark, home, "trials")
+
+
+def cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-fold accuracy of the chosen setting on the training rows."""
+    from pyspark.sql import Window
+
+    _, home = _model(spark, data_dir)
+    cv = ms.read_report(spark, home, "cv")
+    everything = Window.partitionBy()
+    return cv.select("fold", "accuracy", F.avg("accuracy").over(everything).alias("mean"),
+                     F.stddev_pop("accuracy").over(everything).alias("std")) \
+        .withColumn("spread", F.col("std") * 2)
+
+
+def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+    """The most important named model inputs."""
+    _, home = _model(spark, data_dir)
+    return ms.read_report(spark, home, "importances").orderBy(F.desc("importance"), "feature").limit(top)
+
+
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-band precision, recall, F1 and support of the tuned model on the test rows."""
+    _, home = _model(spark, data_dir)
+    held = ms.read_report(spark, home, "holdout")
+    return ev.class_report(held.select("actual", "predicted", "confidence", "correct"))
+
+
+def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most probable band for each scorable listing row."""
+    model, _ = _model(spark, data_dir)
+    return sc.predict(model, _listings(spark, data_dir)).select("uid", "prediction")
+
+
+def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every band's probability for each scorable listing row."""
+    model, _ = _model(spark, data_dir)
+    return sc.predict(model, _listings(spark, data_dir)).select("uid", "probabilities")
+
+
+def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and score every listing row, errors isolated per row."""
+    model, _ = _model(spark, data_dir)
+    return sc.score_listings(model, _listings(spark, data_dir))
+
+
+def score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score listings against a model folder that does not exist."""
+    import uuid
+
+    missing = f"{shared_dir(spark).rstrip('/')}/no-model-{uuid.uuid4().hex}"
+    model, _ = ms.load_model(missing)
+    return sc.score_listings(model, _listings(spark, data_dir))
+
+
+def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score logged JSON requests in bulk, one result per request id."""
+    model, _ = _model(spark, data_dir)
+    return sc.score_requests(model, _requests(spark, data_dir))
+
+
+def backtest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 200-row sample scored without imputation; failures left out."""
+    model, _ = _model(spark, data_dir)
+    detail, _, _, _ = sc.backtest(model, _listings(spark, data_dir))
+    return detail
+
+
+def backtest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's summary row."""
+    model, _ = _model(spark, data_dir)
+    _, _, _, summary = sc.backtest(model, _listings(spark, data_dir))
+    return summary
+
+
+def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the model, load it again, and compare predictions on every scorable row."""
+    model, home = _model(spark, data_dir)
+    path = ms.save_model(model, f"{home}/round-trip")
+    reloaded, error = ms.load_model(path)
+    if reloaded is None:
+        raise RuntimeError(f"reloading the saved model failed: {error}")
+    return sc.round_trip(model, reloaded, _listings(spark, data_dir))

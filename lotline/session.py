@@ -35,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
     On a cluster this is ``spark.checkpoint.dir`` (or a folder set with
-    ``setCheckpointDir``). Only when neither is set, as in local runs and tests,
-    a fresh local folder is made and registered for this session.
+    ``setCheckpointDir``); without it a cluster job stops. Only a local session
+    without either falls back to a folder under the system temp directory.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -44,6 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="lotline-checkpoints-")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # Local runs only: a fixed folder on this machine, so that a model trained
+        # by one local process is found by the next.
+        configured = os.path.join(tempfile.gettempdir(), "lotline-shared")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
