@@ -72,9 +72,9 @@ def request_features(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(cols)
 
 
-def score_requests(model: PipelineModel | None, requests: DataFrame) -> DataFrame:
+def score_requests(model: PipelineModel | None, requests: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One result per distinct request id, errors isolated per request."""
-    parsed = rq.parse_bodies(va.distinct_requests(requests))
+    parsed = rq.parse_bodies(va.distinct_requests(requests) if deduplicate else requests)
     parsed = parsed.withColumn("missing", rq.missing_keys())
     rule_error = va.request_error(F.col("missing"))
     error = F.coalesce(rule_error, va.request_prediction_error(rule_error))

@@ -450,3 +450,82 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     if reloaded is None:
         raise RuntimeError(f"reloading the saved model failed: {error}")
     return sc.round_trip(model, reloaded, _listings(spark, data_dir))
+
+
+# Whole text job, CSV export and language-model ratings --------------------------
+
+import uuid
+
+from lotline.operators import model_replies as mr
+from lotline.plans import text_analysis as ta
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a job, inside the shared folder."""
+    return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+
+
+def text_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features for every listing, their correlation with the band (returned), band
+    means and a CSV export (written to a run folder)."""
+    folder = _run_folder(spark, "text-analysis")
+    result = ta.analyse_text(_listings(spark, data_dir), word_resources(spark, data_dir),
+                             export_path=f"{folder}/listings_with_text_features")
+    result.band_means.write.mode("overwrite").parquet(f"{folder}/band_means")
+    return result.correlations
+
+
+def export_analysis_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text-analysis table written as CSV and read back."""
+    return ta.export_round_trip(_listings(spark, data_dir), word_resources(spark, data_dir),
+                                _run_folder(spark, "analysis-csv"))
+
+
+def llm_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rating prompt per described listing row."""
+    return mr.prompts(_listings(spark, data_dir))
+
+
+def llm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three scores of each stored reply."""
+    return mr.parse_replies(read_table(spark, data_dir, "listing_replies"))
+
+
+def llm_enrich(spark: SparkSession, data_dir: str, scorer=mr.offline_scorer) -> DataFrame:
+    """Score every description with ``scorer`` (the offline stand-in by default),
+    persist the replies, and return them parsed."""
+    return mr.enrich(_listings(spark, data_dir), scorer, _run_folder(spark, "replies"))
+
+
+def llm_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation with the band of the stored model scores and the seven text features."""
+    attached = attach_features(spark, data_dir)
+    scores = llm_parse(spark, data_dir)
+    joined = attached.join(scores, "uid", "left")
+    feats = tf.FEATURES + list(mr.OUTPUT_COLUMNS.values())
+    return tf.correlations(joined, feats, with_pairs=True)
+
+
+# Streams ----------------------------------------------------------------------
+
+from lotline.sources.tables import table_path
+from lotline.streaming import jobs as st
+
+
+def text_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming feature job over the listings to the end; return the feature table."""
+    folder = _run_folder(spark, "text-features-stream")
+    query = st.start_text_features(spark, table_path(data_dir, "listings"), f"{folder}/table",
+                                   f"{folder}/checkpoint", word_resources(spark, data_dir))
+    st.run_to_end(query)
+    return spark.read.parquet(f"{folder}/table")
+
+
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming request scorer over the logged requests; return the result table."""
+    model, _ = _model(spark, data_dir)
+    folder = _run_folder(spark, "request-stream")
+    query = st.start_request_scoring(spark, table_path(data_dir, "score_requests"), f"{folder}/table",
+                                     f"{folder}/checkpoint", model)
+    st.run_to_end(query)
+    return spark.read.parquet(f"{folder}/table")
