@@ -167,3 +167,21 @@ def mean_score(scores: Column) -> Column:
     """Mean of a score array (a column reference); 0 when it is empty."""
     total = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
     return F.when(F.size(scores) > 0, total / F.size(scores)).otherwise(F.lit(0.0))
+
+
+@dataclass(frozen=True)
+class WordTables:
+    """Word resources kept as tables, for dictionaries too large to inline."""
+
+    stop_words: DataFrame
+    word_forms: DataFrame | None
+    lexicon: DataFrame | None
+
+
+def load_resources(stop_words: DataFrame, word_forms: DataFrame | None = None,
+                   lexicon: DataFrame | None = None, limit: int = MAX_INLINE_ENTRIES):
+    """Inline resources when every table is within ``limit`` rows, else the tables."""
+    try:
+        return WordResources.from_tables(stop_words, word_forms, lexicon, limit)
+    except ResourceTooLarge:
+        return WordTables(stop_words, word_forms, lexicon)

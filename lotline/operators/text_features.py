@@ -66,10 +66,22 @@ def feature_columns(resources: tx.WordResources, text_col: str = TEXT,
     return {name: exprs[name] for name in names}
 
 
-def add_text_features(df: DataFrame, resources: tx.WordResources, text_col: str = TEXT,
+def _staged(df: DataFrame, resources, text_col: str, scores: bool) -> DataFrame:
+    """``df`` with token, lemma (and score) arrays, inline or by joining word tables."""
+    if isinstance(resources, tx.WordTables):
+        from lotline.operators.text_lookup import with_text_arrays
+
+        return with_text_arrays(df, resources, text_col, scores)
+    return with_lemmas(with_tokens(df, text_col), resources, scores=scores)
+
+
+def add_text_features(df: DataFrame, resources, text_col: str = TEXT,
                       names=FEATURES) -> DataFrame:
-    """All columns of ``df`` followed by the requested features (one row per input row)."""
-    staged = with_lemmas(with_tokens(df, text_col), resources, scores="sentiment" in names)
+    """All columns of ``df`` followed by the requested features (one row per input row).
+
+    ``resources`` is a ``WordResources`` (inlined literals, no shuffle) or a
+    ``WordTables`` (joined, for large dictionaries)."""
+    staged = _staged(df, resources, text_col, "sentiment" in names)
     cols = feature_columns(resources, text_col, names)
     return staged.select(*[F.col(c) for c in df.columns], *[e.alias(n) for n, e in cols.items()])
 
@@ -78,13 +90,17 @@ def token_lists(listings: DataFrame) -> DataFrame:
     return listings.select("uid", tx.tokens(F.col(TEXT)).alias("tokens"))
 
 
-def filtered_tokens(listings: DataFrame, resources: tx.WordResources) -> DataFrame:
+def filtered_tokens(listings: DataFrame, resources) -> DataFrame:
+    if isinstance(resources, tx.WordTables):
+        no_forms = tx.WordTables(resources.stop_words, None, None)
+        staged = _staged(listings.select("uid", TEXT), no_forms, TEXT, False)
+        return staged.select("uid", F.col(_LEMMAS).alias("tokens"))
     toks = with_tokens(listings.select("uid", TEXT))
     return toks.select("uid", tx.kept_tokens(F.col(_TOKENS), resources.stop_words).alias("tokens"))
 
 
-def lemma_lists(listings: DataFrame, resources: tx.WordResources) -> DataFrame:
-    staged = with_lemmas(with_tokens(listings.select("uid", TEXT)), resources)
+def lemma_lists(listings: DataFrame, resources) -> DataFrame:
+    staged = _staged(listings.select("uid", TEXT), resources, TEXT, False)
     return staged.select("uid", F.col(_LEMMAS).alias("lemmas"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.functions.text import WordResources
+from lotline.functions.text import load_resources
 from lotline.operators import text_features as tf
 from lotline.sources.tables import read_table
 
@@ -18,8 +18,9 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
-def word_resources(spark: SparkSession, data_dir: str, lexicon: bool = True) -> WordResources:
-    return WordResources.from_tables(
+def word_resources(spark: SparkSession, data_dir: str, lexicon: bool = True):
+    """The word tables, inlined when small (the usual case) or kept as tables."""
+    return load_resources(
         read_table(spark, data_dir, "stop_words"),
         read_table(spark, data_dir, "word_forms"),
         read_table(spark, data_dir, "sentiment_lexicon") if lexicon else None,
@@ -35,7 +36,7 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens without stop words and without tokens of two characters or fewer."""
-    res = WordResources.from_tables(read_table(spark, data_dir, "stop_words"))
+    res = load_resources(read_table(spark, data_dir, "stop_words"))
     return tf.filtered_tokens(_listings(spark, data_dir), res)
 
 

@@ -97,3 +97,19 @@ def test_text_features_plan_has_no_python_or_shuffle(spark, tiny):
     plan = q.text_features(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_joined_word_tables_match_inlined(spark, odd):
+    """Large dictionaries are joined instead of inlined; both give the same features."""
+    from lotline.functions.text import WordTables, load_resources
+    from lotline.sources.tables import read_table
+
+    stops, forms, lex = (read_table(spark, odd, n) for n in ("stop_words", "word_forms", "sentiment_lexicon"))
+    tables = load_resources(stops, forms, lex, limit=1)
+    assert isinstance(tables, WordTables)
+    listings = q._listings(spark, odd)
+    inline = q.word_resources(spark, odd)
+    assert_same_rows(tf.text_features(listings, tables).collect(), tf.text_features(listings, inline).collect())
+    assert_same_rows(tf.lemma_lists(listings, tables).collect(), tf.lemma_lists(listings, inline).collect())
+    assert_same_rows(tf.filtered_tokens(listings, tables).collect(),
+                     tf.filtered_tokens(listings, inline).collect())
