@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.stats import nan_to_null
-from lotline.schema import REQUIRED_FEATURES
 from lotline.sources import requests as rq
 
 MISSING_PREFIX = "Missing required features: "
@@ -158,5 +157,3 @@ def listing_prediction_error() -> Column:
         missing = missing | nan_to_null(F.col(key).cast("double")).isNull()
     return F.when(missing, F.lit(PREDICTION_ERROR_PREFIX + "a model input is null"))
 
-
-__all__ = ["REQUIRED_FEATURES", "RANGE_RULES"]

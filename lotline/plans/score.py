@@ -18,10 +18,9 @@ from lotline.operators import evaluate as ev
 from lotline.operators import validate as va
 from lotline.operators.sampling import sample_n
 from lotline.plans.model import max_probability, probability_map
-from lotline.schema import KEY, LABEL, NUMERIC_FEATURES, REQUIRED_FEATURES
+from lotline.schema import KEY, LABEL, NUMERIC_FEATURES
 from lotline.sources import requests as rq
 
-RESULT_COLUMNS = ["success", "error", "prediction", "probabilities", "confidence"]
 RAW_NUMERIC = NUMERIC_FEATURES[:11]
 
 
@@ -124,5 +123,3 @@ def round_trip(model: PipelineModel, reloaded: PipelineModel, listings: DataFram
     return second.select(KEY, (F.col("_pred_a") == F.col("predicted")).alias("same_prediction"),
                          diff.alias("max_probability_change"))
 
-
-__all__ = ["score_listings", "score_requests", "predict", "backtest", "round_trip", "REQUIRED_FEATURES"]

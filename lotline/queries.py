@@ -7,11 +7,30 @@ running an action (jobs that must persist state, such as saving a model, say so)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from lotline.functions.text import load_resources
+from lotline.operators import clean as cl
+from lotline.operators import encode as en
+from lotline.operators import evaluate as ev
+from lotline.operators import model_replies as mr
+from lotline.operators import profile as pr
+from lotline.operators import sampling as sm
 from lotline.operators import text_features as tf
-from lotline.sources.tables import read_table
+from lotline.operators import validate as va
+from lotline.operators.quantiles import approx_medians
+from lotline.operators.text_features import price_numeric
+from lotline.plans import model_store as ms
+from lotline.plans import score as sc
+from lotline.plans import text_analysis as ta
+from lotline.plans import train as tr
+from lotline.schema import LABEL, MEDIAN_COLUMNS
+from lotline.session import shared_dir
+from lotline.sources.tables import read_table, table_path
+from lotline.streaming import jobs as st
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +111,6 @@ def wording_by_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiles ---------------------------------------------------------------------
 
-from lotline.operators import clean as cl
-from lotline.operators import profile as pr
-from lotline.operators.quantiles import approx_medians
-from lotline.schema import MEDIAN_COLUMNS
-
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts, and each column's name, type and present values."""
@@ -159,16 +173,12 @@ def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age in years against the fixed reference year."""
-    from pyspark.sql import functions as F
-
     df = _listings(spark, data_dir)
     return df.select("uid", cl.property_age(F.col("yearBuilt")).alias("property_age"))
 
 
 # Model quality over stored predictions ----------------------------------------
 
-from lotline.operators import evaluate as ev
-
 
 def _scored(spark: SparkSession, data_dir: str, keep_null_actual: bool = False) -> DataFrame:
     return ev.scored_rows(read_table(spark, data_dir, "price_predictions"), keep_null_actual)
@@ -221,8 +231,6 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Scoring requests -------------------------------------------------------------
 
-from lotline.operators import validate as va
-
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
@@ -265,13 +273,6 @@ def scoring_requests_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Model inputs and sampling ----------------------------------------------------
 
-from pyspark.sql import functions as F
-
-from lotline.operators import encode as en
-from lotline.operators import sampling as sm
-from lotline.operators.text_features import price_numeric
-from lotline.schema import LABEL
-
 
 def label_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price band as its order 1..5."""
@@ -332,11 +333,6 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 # Price model ------------------------------------------------------------------
 
-from lotline.plans import model_store as ms
-from lotline.plans import score as sc
-from lotline.plans import train as tr
-from lotline.session import shared_dir
-
 
 def _model(spark: SparkSession, data_dir: str):
     return ms.trained_model(spark, data_dir, lambda: _listings(spark, data_dir))
@@ -373,8 +369,6 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-fold accuracy of the chosen setting on the training rows."""
-    from pyspark.sql import Window
-
     _, home = _model(spark, data_dir)
     cv = ms.read_report(spark, home, "cv")
     everything = Window.partitionBy()
@@ -416,8 +410,6 @@ def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score listings against a model folder that does not exist."""
-    import uuid
-
     missing = f"{shared_dir(spark).rstrip('/')}/no-model-{uuid.uuid4().hex}"
     model, _ = ms.load_model(missing)
     return sc.score_listings(model, _listings(spark, data_dir))
@@ -455,11 +447,6 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Whole text job, CSV export and language-model ratings --------------------------
 
-import uuid
-
-from lotline.operators import model_replies as mr
-from lotline.plans import text_analysis as ta
-
 
 def _run_folder(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, inside the shared folder."""
@@ -509,9 +496,6 @@ def llm_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams ----------------------------------------------------------------------
 
-from lotline.sources.tables import table_path
-from lotline.streaming import jobs as st
-
 
 def text_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming feature job over the listings to the end; return the feature table."""
