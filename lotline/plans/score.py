@@ -123,3 +123,18 @@ def round_trip(model: PipelineModel, reloaded: PipelineModel, listings: DataFram
     return second.select(KEY, (F.col("_pred_a") == F.col("predicted")).alias("same_prediction"),
                          diff.alias("max_probability_change"))
 
+
+
+def model_info(spark, model: PipelineModel | None, path: str, error: str | None = None) -> DataFrame:
+    """One row describing a model folder: name, type, classes, load state, path,
+    required request features and the load error (null when loaded)."""
+    from lotline.plans.model import classes_of, forest_of
+    from lotline.schema import REQUIRED_FEATURES
+
+    loaded = model is not None
+    row = [("Random Forest", type(forest_of(model)).__name__ if loaded else None,
+            classes_of(model) if loaded else None, loaded, path, list(REQUIRED_FEATURES),
+            None if loaded else (error or va.MODEL_NOT_LOADED))]
+    return spark.createDataFrame(row, "model_name string, model_type string, price_classes array<string>, "
+                                      "model_loaded boolean, model_path string, "
+                                      "required_features array<string>, error string")

@@ -183,6 +183,7 @@ def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
     missing_before = pr.missing_total(listings)
     split, classes = prepare_training_rows(listings)
     split = split.checkpoint()
+    missing_after = pr.missing_total(split.drop("split", "_class_rank", "_test_quota", LABEL_INDEX))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     n_labelled, n_test = split.count(), test.count()
@@ -212,6 +213,7 @@ def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
         "test_accuracy": float(hold.acc), "weighted_precision": float(weighted.precision),
         "weighted_recall": float(weighted.recall), "weighted_f1": float(weighted.f1),
         "mean_confidence": float(hold.conf), "missing_before_cleaning": missing_before,
+        "missing_after_cleaning": missing_after,
         "classes": classes,
     }
     listings.unpersist()

@@ -7,6 +7,7 @@ running an action (jobs that must persist state, such as saving a model, say so)
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +34,9 @@ from lotline.sources.tables import read_table, table_path
 from lotline.streaming import jobs as st
 
 
+LOG = logging.getLogger("lotline")
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
@@ -162,8 +166,11 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_engineer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imputed listings with the four engineered numbers."""
-    return cl.clean_and_engineer(_listings(spark, data_dir))
+    """Imputed listings with the four engineered numbers; the missing-value total
+    left after cleaning is logged."""
+    cleaned = cl.clean_and_engineer(_listings(spark, data_dir))
+    LOG.info("missing values after cleaning: %d", pr.missing_total(cleaned))
+    return cleaned
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,6 +409,13 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.predict(model, _listings(spark, data_dir)).select("uid", "probabilities")
 
 
+def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A description of the saved model: type, classes, load state, path, inputs."""
+    _, home = _model(spark, data_dir)
+    model, error = ms.load_model(f"{home}/model")
+    return sc.model_info(spark, model, f"{home}/model", error)
+
+
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score every listing row, errors isolated per row."""
     model, _ = _model(spark, data_dir)
@@ -421,17 +435,27 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.score_requests(model, _requests(spark, data_dir))
 
 
+def _backtest(spark: SparkSession, data_dir: str):
+    """Run the backtest and write its reports (failed rows with their error, accuracy
+    per actual band, scored detail) to a run folder."""
+    model, _ = _model(spark, data_dir)
+    detail, failures, by_actual, summary = sc.backtest(model, _listings(spark, data_dir))
+    folder = _run_folder(spark, "backtest")
+    failures.write.mode("overwrite").parquet(f"{folder}/failures")
+    by_actual.write.mode("overwrite").parquet(f"{folder}/accuracy_by_actual")
+    detail.write.mode("overwrite").parquet(f"{folder}/detail")
+    return spark.read.parquet(f"{folder}/detail"), summary
+
+
 def backtest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 200-row sample scored without imputation; failures left out."""
-    model, _ = _model(spark, data_dir)
-    detail, _, _, _ = sc.backtest(model, _listings(spark, data_dir))
+    detail, _ = _backtest(spark, data_dir)
     return detail
 
 
 def backtest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's summary row."""
-    model, _ = _model(spark, data_dir)
-    _, _, _, summary = sc.backtest(model, _listings(spark, data_dir))
+    _, summary = _backtest(spark, data_dir)
     return summary
 
 

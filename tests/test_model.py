@@ -117,3 +117,11 @@ def test_drawn_settings_distinct_and_in_grid():
     assert len(drawn) == 25 and len(set(drawn)) == 25 and set(drawn) <= grid
     assert len({s.mllib_key() for s in drawn}) == 25
     assert drawn == tr.draw_settings()
+
+
+def test_model_info(spark, model, tmp_path):
+    info = sc.model_info(spark, model, "somewhere").first()
+    assert info.model_loaded and info.price_classes == PRICE_BANDS and len(info.required_features) == 13
+    missing, error = ms.load_model(str(tmp_path / "absent"))
+    gone = sc.model_info(spark, missing, "absent", error).first()
+    assert not gone.model_loaded and gone.error
