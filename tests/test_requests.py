@@ -2,6 +2,7 @@ import pytest
 
 from lotline import queries as q
 from lotline.operators import validate as va
+from lotline.schema import REQUIRED_FEATURES
 from lotline.operators import validate_sql as V
 from tests.helpers import assert_same_rows, duck
 
@@ -66,9 +67,9 @@ def test_rules_in_order(spark):
         (_with(garageSpaces=-1), None),
         (_with(latitude=True), lat),
         ("  " + EXAMPLE + "\n", None),
-        ("[" + EXAMPLE + "]", "Missing required features: " + str(va.REQUIRED_FEATURES)),
-        (EXAMPLE[:-5], "Missing required features: " + str(va.REQUIRED_FEATURES)),
-        (None, "Missing required features: " + str(va.REQUIRED_FEATURES)),
+        ("[" + EXAMPLE + "]", "Missing required features: " + str(REQUIRED_FEATURES)),
+        (EXAMPLE[:-5], "Missing required features: " + str(REQUIRED_FEATURES)),
+        (None, "Missing required features: " + str(REQUIRED_FEATURES)),
     ]
     df = _requests(spark, [c[0] for c in cases])
     got = {r.request_id: r.error for r in va.validate_rules(df).collect()}
