@@ -117,7 +117,7 @@ def build_pipeline(setting: ForestSetting, classes=PRICE_BANDS, seed: int = 42)
     # iteration slower than the last.
     forest = RandomForestClassifier(featuresCol="features", labelCol=LABEL_INDEX, seed=seed,
                                     featureSubsetStrategy="sqrt", impurity="gini",
-                                    cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10,
+                                    cacheNodeIds=True, checkpointInterval=10,
                                     **setting.mllib_params())
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
     return Pipeline(stages=[SQLTransformer(statement=derive_statement()), PopulationScaler(),

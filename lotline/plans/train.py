@@ -104,11 +104,21 @@ def _fit_score(fold: FoldData, setting: ForestSetting) -> float:
     return _accuracy(model.transform(fold.held_out))
 
 
-def cross_validate(rows: DataFrame, settings, k: int, parallelism: int = 4) -> dict[ForestSetting, list[float]]:
-    """Accuracy of each setting on each of ``k`` folds of ``rows`` (which carry ``fold``)."""
+def fit_cost(setting: ForestSetting) -> float:
+    """Relative cost of fitting a setting: trees, depth, and all rows per tree without bootstrap."""
+    p = setting.mllib_params()
+    return p["numTrees"] * p["maxDepth"] / p["minInstancesPerNode"] * (1.0 if p["bootstrap"] else 1.6)
+
+
+def cross_validate(rows: DataFrame, settings, k: int, parallelism: int | None = None) -> dict[ForestSetting, list[float]]:
+    """Accuracy of each setting on each of ``k`` folds of ``rows`` (which carry ``fold``).
+
+    Fits run concurrently (``parallelism`` defaults to the session's), costliest first."""
     folds = _fold_frames(rows, k)
+    if parallelism is None:
+        parallelism = rows.sparkSession.sparkContext.defaultParallelism
     try:
-        jobs = [(s, f) for s in settings for f in range(k)]
+        jobs = sorted(((s, f) for s in settings for f in range(k)), key=lambda j: -fit_cost(j[0]))
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             scores = list(pool.map(lambda job: _fit_score(folds[job[1]], job[0]), jobs))
     finally:
@@ -176,7 +186,7 @@ def prepare_training_rows(listings: DataFrame, classes=PRICE_BANDS):
 
 def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
                       search_folds: int = SEARCH_FOLDS, score_folds: int = SCORE_FOLDS,
-                      parallelism: int = 4) -> TrainingResult:
+                      parallelism: int | None = None) -> TrainingResult:
     """The whole training job; returns the model, its reports and a one-row summary."""
     listings = listings.cache()
     n_rows = listings.count()
