@@ -25,15 +25,17 @@ RAW_NUMERIC = NUMERIC_FEATURES[:11]
 
 
 def _apply(model: PipelineModel | None, rows: DataFrame, error: Column, keep) -> DataFrame:
-    """Score ``rows`` and attach the result columns; ``keep`` are the columns carried."""
-    staged = rows.withColumn("_error", error)
+    """Score ``rows`` and attach the result columns; ``keep`` are the columns carried.
+
+    Without a model every row fails with the not-loaded error, which takes
+    precedence over validation."""
     if model is None:
-        return staged.select(*keep, F.lit(False).alias("success"),
+        return rows.select(*keep, F.lit(False).alias("success"),
                              F.lit(va.MODEL_NOT_LOADED).alias("error"),
                              F.lit(None).cast("string").alias("prediction"),
                              F.lit(None).cast("map<string,double>").alias("probabilities"),
                              F.lit(None).cast("double").alias("confidence"))
-    scored = model.transform(staged)
+    scored = model.transform(rows.withColumn("_error", error))
     ok = F.col("_error").isNull()
     return scored.select(*keep, ok.alias("success"), F.col("_error").alias("error"),
                          F.when(ok, F.col("predicted")).alias("prediction"),
