@@ -30,7 +30,7 @@ TRIALS_SCHEMA = ("trial int, n_estimators int, max_depth int, min_samples_leaf i
 def model_home(spark: SparkSession, data_dir: str) -> str:
     """Folder for the model trained on ``data_dir`` (one per source path)."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/price-model-{key}"
+    return f"{shared_dir(spark)}/lotline/price-model-{key}"
 
 
 def save_model(model: PipelineModel, path: str) -> str:

@@ -424,7 +424,7 @@ def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score listings against a model folder that does not exist."""
-    missing = f"{shared_dir(spark).rstrip('/')}/no-model-{uuid.uuid4().hex}"
+    missing = f"{shared_dir(spark)}/lotline/no-model-{uuid.uuid4().hex}"
     model, _ = ms.load_model(missing)
     return sc.score_listings(model, _listings(spark, data_dir))
 
@@ -474,7 +474,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_folder(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, inside the shared folder."""
-    return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/lotline/runs/{name}-{uuid.uuid4().hex}"
 
 
 def text_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,22 +34,28 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lotli
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session.
-
-    On a cluster this is ``spark.checkpoint.dir`` (or a folder set with
-    ``setCheckpointDir``); without it a cluster job stops. Only a local session
-    without either falls back to a folder under the system temp directory.
+    """The cluster's shared folder for checkpoints, saved models and job outputs.
+
+    It is ``spark.checkpoint.dir`` as configured for the session (Spark itself
+    checkpoints into a per-application subfolder of it; saved models live beside
+    those, so later applications find them). Without that setting, a checkpoint
+    folder set on the context is used. A cluster job with neither stops; only a
+    local session falls back to a folder under the system temp directory. The
+    context is given a checkpoint folder if it has none.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if configured:
+        base = configured
+    elif current.isDefined():
+        base = current.get()
+    elif sc.master.startswith("local"):
         # Local runs only: a fixed folder on this machine, so that a model trained
         # by one local process is found by the next.
-        configured = os.path.join(tempfile.gettempdir(), "lotline-shared")
-    sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+        base = os.path.join(tempfile.gettempdir(), "lotline-shared")
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not current.isDefined():
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
