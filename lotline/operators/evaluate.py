@@ -61,19 +61,22 @@ def accuracy_by_actual(rows: DataFrame, places: int = 4) -> DataFrame:
 def class_report(rows: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class in the union of actual and predicted.
 
-    Undefined ratios are 0."""
+    Undefined ratios are 0. Each pair count is emitted once for its actual class
+    and once for its predicted class, so one aggregation yields both sides."""
     pairs = predicted_vs_actual(rows)
-    as_actual = pairs.groupBy(F.col("actual").alias("price_range")).agg(
-        F.sum("rows").alias("support"),
-        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0)).alias("tp"))
-    as_predicted = pairs.groupBy(F.col("predicted").alias("price_range")).agg(
-        F.sum("rows").alias("predicted_rows"))
-    joined = as_actual.join(as_predicted, "price_range", "full_outer")
-    tp = F.coalesce(F.col("tp"), F.lit(0)).cast("double")
+    hit = F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(F.lit(0))
+    sides = pairs.select(F.explode(F.array(
+        F.struct(F.col("actual").alias("price_range"), F.col("rows").alias("support"),
+                 hit.alias("tp"), F.lit(0).cast("bigint").alias("predicted_rows")),
+        F.struct(F.col("predicted").alias("price_range"), F.lit(0).cast("bigint").alias("support"),
+                 F.lit(0).cast("bigint").alias("tp"), F.col("rows").alias("predicted_rows")))).alias("s"))
+    per_class = sides.select("s.*").groupBy("price_range").agg(
+        F.sum("support").alias("support"), F.sum("tp").alias("tp"), F.sum("predicted_rows").alias("predicted_rows"))
+    tp = F.col("tp").cast("double")
     precision = F.coalesce(F.try_divide(tp, F.col("predicted_rows")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(tp, F.col("support")), F.lit(0.0))
-    out = joined.select("price_range", precision.alias("precision"), recall.alias("recall"),
-                        F.coalesce(F.col("support"), F.lit(0)).cast("bigint").alias("support"))
+    out = per_class.select("price_range", precision.alias("precision"), recall.alias("recall"),
+                           F.col("support").cast("bigint").alias("support"))
     f1 = F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"),
                                  F.col("precision") + F.col("recall")), F.lit(0.0))
     return out.select("price_range", "precision", "recall", f1.alias("f1"), "support")

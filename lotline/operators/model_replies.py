@@ -73,7 +73,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     present, hold numbers; an absent key gives 0. Anything else gives three nulls."""
     from lotline.sources.requests import json_type
 
-    distinct = replies.dropDuplicates(["uid"])
+    from lotline.sources.tables import spread
+
+    distinct = spread(replies.dropDuplicates(["uid"]))
     text = F.btrim(F.col("reply"), F.lit(" \t\n\r\f\u000b"))
     parsed = F.try_parse_json(text)
     is_object = (text.startswith("{") & text.endswith("}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lotline.functions import text as tx
 from lotline.functions.stats import pairs, pearson
 from lotline.schema import LABEL, PRICE_BANDS, TEXT
+from lotline.sources.tables import spread
 
 FEATURES = [
     "description_length", "sentiment", "luxury_keyword_count", "condition_keyword_count",
@@ -72,7 +73,7 @@ def _staged(df: DataFrame, resources, text_col: str, scores: bool) -> DataFrame:
         from lotline.operators.text_lookup import with_text_arrays
 
         return with_text_arrays(df, resources, text_col, scores)
-    return with_lemmas(with_tokens(df, text_col), resources, scores=scores)
+    return with_lemmas(with_tokens(spread(df), text_col), resources, scores=scores)
 
 
 def add_text_features(df: DataFrame, resources, text_col: str = TEXT,
@@ -87,7 +88,7 @@ def add_text_features(df: DataFrame, resources, text_col: str = TEXT,
 
 
 def token_lists(listings: DataFrame) -> DataFrame:
-    return listings.select("uid", tx.tokens(F.col(TEXT)).alias("tokens"))
+    return spread(listings.select("uid", TEXT)).select("uid", tx.tokens(F.col(TEXT)).alias("tokens"))
 
 
 def filtered_tokens(listings: DataFrame, resources) -> DataFrame:
@@ -95,7 +96,7 @@ def filtered_tokens(listings: DataFrame, resources) -> DataFrame:
         no_forms = tx.WordTables(resources.stop_words, None, None)
         staged = _staged(listings.select("uid", TEXT), no_forms, TEXT, False)
         return staged.select("uid", F.col(_LEMMAS).alias("tokens"))
-    toks = with_tokens(listings.select("uid", TEXT))
+    toks = with_tokens(spread(listings.select("uid", TEXT)))
     return toks.select("uid", tx.kept_tokens(F.col(_TOKENS), resources.stop_words).alias("tokens"))
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.stats import nan_to_null
+from lotline.schema import REQUIRED_FEATURES
 from lotline.sources import requests as rq
+from lotline.sources.tables import spread
 
 MISSING_PREFIX = "Missing required features: "
 PREDICTION_ERROR_PREFIX = "Prediction error: "
@@ -85,8 +87,9 @@ def request_prediction_error(error: Column) -> Column:
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; replays are identical copies (partial aggregation
-    collapses a heavily replayed id before the shuffle)."""
-    return requests.dropDuplicates(["request_id"])
+    collapses a heavily replayed id before the shuffle). The result is spread over
+    all cores for the JSON work that follows."""
+    return spread(requests.dropDuplicates(["request_id"]))
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:
@@ -123,9 +126,12 @@ def request_parse(requests: DataFrame) -> DataFrame:
 
 
 def request_field_types(requests: DataFrame) -> DataFrame:
-    rows = request_parse(requests)
-    kind = F.coalesce(F.col("json_type"), F.lit("absent"))
-    return rows.groupBy("feature", kind.alias("json_type")).agg(F.count(F.lit(1)).alias("requests"))
+    parsed = rq.parse_bodies(distinct_requests(requests))
+    kinds = F.array(*[F.struct(F.lit(k).alias("feature"),
+                               F.coalesce(F.col(f"_type_{k}"), F.lit("absent")).alias("json_type"))
+                      for k in REQUIRED_FEATURES])
+    rows = parsed.select(F.inline(kinds))
+    return rows.groupBy("feature", "json_type").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def spa_flag(requests: DataFrame) -> DataFrame:

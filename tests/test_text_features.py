@@ -93,9 +93,12 @@ def test_tokens_match_python_regex(spark):
         assert got[i] == regex.findall(r"[\p{L}\p{N}_]+", t.lower())
 
 
-def test_text_features_plan_has_no_python_or_shuffle(spark, tiny):
+def test_text_features_plan_has_no_python_or_keyed_shuffle(spark, tiny):
+    """Features are one projection; the only exchange allowed is the round-robin
+    spread of a small input over the cores."""
     plan = q.text_features(spark, tiny)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges), exchanges
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
