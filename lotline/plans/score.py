@@ -20,6 +20,7 @@ from lotline.operators.sampling import sample_n
 from lotline.plans.model import max_probability, probability_map
 from lotline.schema import KEY, LABEL, NUMERIC_FEATURES
 from lotline.sources import requests as rq
+from lotline.sources.tables import spread
 
 RAW_NUMERIC = NUMERIC_FEATURES[:11]
 
@@ -35,7 +36,7 @@ def _apply(model: PipelineModel | None, rows: DataFrame, error: Column, keep) ->
                              F.lit(None).cast("string").alias("prediction"),
                              F.lit(None).cast("map<string,double>").alias("probabilities"),
                              F.lit(None).cast("double").alias("confidence"))
-    scored = model.transform(rows.withColumn("_error", error))
+    scored = model.transform(spread(rows).withColumn("_error", error))
     ok = F.col("_error").isNull()
     return scored.select(*keep, ok.alias("success"), F.col("_error").alias("error"),
                          F.when(ok, F.col("predicted")).alias("prediction"),
@@ -59,7 +60,7 @@ def scorable_listings(listings: DataFrame) -> DataFrame:
 
 def predict(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """``uid``, ``prediction``, ``probabilities`` for scorable rows, without validation."""
-    scored = model.transform(scorable_listings(listings))
+    scored = model.transform(spread(scorable_listings(listings)))
     return scored.select(KEY, F.col("predicted").alias("prediction"),
                          probability_map(model).alias("probabilities"))
 
@@ -116,7 +117,7 @@ def _one_per_row(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
 def round_trip(model: PipelineModel, reloaded: PipelineModel, listings: DataFrame) -> DataFrame:
     """Compare two models row by row on the listing rows that score successfully."""
     error = F.coalesce(va.listing_error(listings), va.listing_prediction_error())
-    usable = listings.where(error.isNull())
+    usable = spread(listings.where(error.isNull()))
     first = model.transform(usable).select(*listings.columns, F.col("predicted").alias("_pred_a"),
                                            F.col("probability").alias("_prob_a"))
     second = reloaded.transform(first)

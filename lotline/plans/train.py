@@ -24,6 +24,7 @@ from lotline.operators import sampling as sm
 from lotline.operators.clean import clean_and_engineer, fit_fill_values
 from lotline.plans.model import LABEL_INDEX, ForestSetting, build_pipeline, forest_of, slot_names
 from lotline.schema import KEY, LABEL, PRICE_BANDS
+from lotline.sources.tables import spread
 
 # The search space: trees, depth (None is unlimited), minimum samples per leaf,
 # minimum samples to split, and bootstrap.
@@ -93,8 +94,8 @@ def _fold_frames(rows: DataFrame, k: int) -> list[FoldData]:
         held = rows.where(F.col("fold") == f)
         prep = _preprocessing(DEFAULT_SETTING).fit(fit_part)
         cols = ["features", LABEL_INDEX]
-        out.append(FoldData(prep.transform(fit_part).select(*cols).cache(),
-                            prep.transform(held).select(*cols).cache()))
+        out.append(FoldData(spread(prep.transform(fit_part).select(*cols)).cache(),
+                            spread(prep.transform(held).select(*cols)).cache()))
     return out
 
 
@@ -151,7 +152,7 @@ def best_setting(trials) -> ForestSetting:
 
 
 def fit_model(train_rows: DataFrame, setting: ForestSetting) -> PipelineModel:
-    return build_pipeline(setting).fit(train_rows)
+    return build_pipeline(setting).fit(spread(train_rows))
 
 
 def holdout_predictions(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
