@@ -31,7 +31,7 @@ MAX_DEPTH_LIMIT = 30
 
 @dataclass(frozen=True)
 class ForestSetting:
-    """One forest configuration, in the reference grid's terms.
+    """One forest configuration, in the search grid's terms.
 
     ``max_depth`` None means unlimited. MLlib has no minimum-samples-to-split, so
     it is approximated by requiring each child to keep half of it

@@ -89,7 +89,6 @@ def trained_model(spark: SparkSession, data_dir: str, listings_reader) -> tuple[
             result = train_price_model(spark, listings_reader())
             save_model(result.model, f"{home}/model")
             write_reports(spark, home, result)
-            spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(f"{home}/_done")
             _touch_success(spark, home)
         model, error = load_model(f"{home}/model")
         if model is None:

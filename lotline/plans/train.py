@@ -28,7 +28,7 @@ from lotline.sources.tables import spread
 
 # The search space: trees, depth (None is unlimited), minimum samples per leaf,
 # minimum samples to split, and bootstrap.
-REFERENCE_GRID = {
+SEARCH_GRID = {
     "n_estimators": [100, 200, 300, 400],
     "max_depth": [10, 20, 30, None],
     "min_samples_leaf": [1, 2, 4],
@@ -42,12 +42,12 @@ SEED = 42
 DEFAULT_SETTING = ForestSetting()
 
 
-def grid_settings(grid=REFERENCE_GRID) -> list[ForestSetting]:
+def grid_settings(grid=SEARCH_GRID) -> list[ForestSetting]:
     keys = ["n_estimators", "max_depth", "min_samples_leaf", "min_samples_split", "bootstrap"]
     return [ForestSetting(**dict(zip(keys, values))) for values in itertools.product(*[grid[k] for k in keys])]
 
 
-def draw_settings(n: int = SEARCH_ITERATIONS, seed: int = SEED, grid=REFERENCE_GRID) -> list[ForestSetting]:
+def draw_settings(n: int = SEARCH_ITERATIONS, seed: int = SEED, grid=SEARCH_GRID) -> list[ForestSetting]:
     """``n`` distinct grid settings drawn with ``seed``.
 
     Settings that MLlib would fit identically (its minimum-per-node parameter
