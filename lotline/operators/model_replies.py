@@ -91,9 +91,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def enrich(listings: DataFrame, scorer: Scorer, replies_path: str) -> DataFrame:
-    """Score every description, persist the raw replies at ``replies_path`` and
-    return them parsed. The scorer runs exactly once per row per call."""
-    score_descriptions(listings, scorer).write.mode("overwrite").parquet(replies_path)
+    """Score every description, persist the raw replies at ``replies_path`` (a new
+    folder; an existing one is an error) and return them parsed. The scorer runs
+    once per row per call."""
+    score_descriptions(listings, scorer).write.parquet(replies_path)
     stored = listings.sparkSession.read.parquet(replies_path)
     return parse_replies(stored)
 

@@ -1,9 +1,12 @@
 """The saved price model and its training reports, kept in the shared folder.
 
 The training job writes the fitted ``PipelineModel`` and its reports (summary,
-search trials, cross-validation scores, holdout predictions, importances) under
-one folder per data source. Scoring jobs load that model; when it is absent they
-run the training job once and save it.
+search trials, cross-validation scores, holdout predictions, importances) into a
+fresh attempt folder under one folder per data source, then publishes it by
+creating a marker file that names the attempt. Nothing existing is ever
+overwritten: a crashed attempt is left as it was, and if two processes train at
+once the first to publish wins. Scoring jobs load the published model; when there
+is none they run the training job once.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import hashlib
 import json
 import os
 import threading
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +24,7 @@ from pyspark.sql import types as T
 from lotline.session import shared_dir
 
 _LOCK = threading.Lock()
-_LOADED: dict[str, PipelineModel] = {}
+_LOADED: dict[str, tuple[PipelineModel, str]] = {}
 
 TRIALS_SCHEMA = ("trial int, n_estimators int, max_depth int, min_samples_leaf int, "
                  "min_samples_split int, bootstrap boolean, mean_accuracy double, "
@@ -33,9 +37,13 @@ def model_home(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_dir(spark)}/lotline/price-model-{key}"
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Preprocessing and forest together in one folder; an existing one is replaced."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
+    """Preprocessing and forest together in one folder. An existing folder is an
+    error unless ``overwrite`` is set (for folders the caller made itself)."""
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
     return path
 
 
@@ -47,58 +55,81 @@ def load_model(path: str) -> tuple[PipelineModel | None, str | None]:
         return None, f"{type(exc).__name__}: {exc}".splitlines()[0]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def write_reports(spark: SparkSession, home: str, result) -> None:
+def write_reports(spark: SparkSession, attempt: str, result) -> None:
     trials = [(t["trial"], t["setting"].n_estimators, t["setting"].max_depth, t["setting"].min_samples_leaf,
                t["setting"].min_samples_split, t["setting"].bootstrap, t["mean_accuracy"],
                t["std_accuracy"], t["rank"]) for t in result.trials]
-    spark.createDataFrame(trials, TRIALS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{home}/trials")
+    spark.createDataFrame(trials, TRIALS_SCHEMA).coalesce(1).write.parquet(f"{attempt}/trials")
     cv = [(i, a) for i, a in enumerate(result.cv_accuracies)]
-    spark.createDataFrame(cv, "fold int, accuracy double").coalesce(1).write.mode("overwrite").parquet(f"{home}/cv")
+    spark.createDataFrame(cv, "fold int, accuracy double").coalesce(1).write.parquet(f"{attempt}/cv")
     spark.createDataFrame(result.importances, "feature string, importance double").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{home}/importances")
-    result.holdout.write.mode("overwrite").parquet(f"{home}/holdout")
+        .write.parquet(f"{attempt}/importances")
+    result.holdout.write.parquet(f"{attempt}/holdout")
     summary = {k: v for k, v in result.summary.items()}
     spark.createDataFrame([(json.dumps(summary),)], T.StructType([T.StructField("summary", T.StringType())])) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{home}/summary")
+        .coalesce(1).write.parquet(f"{attempt}/summary")
+
+
+def read_report(spark: SparkSession, attempt: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{attempt}/{name}")
+
+
+def read_summary(spark: SparkSession, attempt: str) -> dict:
+    return json.loads(read_report(spark, attempt, "summary").first().summary)
+
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def read_report(spark: SparkSession, home: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{home}/{name}")
 
+def published_attempt(spark: SparkSession, home: str) -> str | None:
+    """The attempt folder named by the marker file, or None if nothing is published."""
+    p, fs = _fs(spark, f"{home}/_PUBLISHED")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        name = reader.readLine()
+    finally:
+        stream.close()
+    return f"{home}/{name.strip()}"
 
-def read_summary(spark: SparkSession, home: str) -> dict:
-    return json.loads(read_report(spark, home, "summary").first().summary)
+
+def _publish(spark: SparkSession, home: str, attempt_name: str) -> None:
+    """Create the marker naming the attempt; if another process published first, keep theirs."""
+    p, fs = _fs(spark, f"{home}/_PUBLISHED")
+    try:
+        out = fs.create(p, False)
+    except Exception:  # another process created the marker first
+        return
+    try:
+        out.write(bytearray(attempt_name.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def trained_model(spark: SparkSession, data_dir: str, listings_reader) -> tuple[PipelineModel, str]:
-    """The model saved for ``data_dir``, training and saving it first if absent."""
+    """The model published for ``data_dir`` and its attempt folder, training first if none."""
     home = model_home(spark, data_dir)
     with _LOCK:
         if home in _LOADED:
-            return _LOADED[home], home
-        if not _exists(spark, f"{home}/_SUCCESS"):
+            return _LOADED[home]
+        attempt = published_attempt(spark, home)
+        if attempt is None:
             from lotline.plans.train import train_price_model
 
+            name = f"attempt-{uuid.uuid4().hex}"
             result = train_price_model(spark, listings_reader())
-            save_model(result.model, f"{home}/model")
-            write_reports(spark, home, result)
-            _touch_success(spark, home)
-        model, error = load_model(f"{home}/model")
+            save_model(result.model, f"{home}/{name}/model")
+            write_reports(spark, f"{home}/{name}", result)
+            _publish(spark, home, name)
+            attempt = published_attempt(spark, home)
+        model, error = load_model(f"{attempt}/model")
         if model is None:
             raise RuntimeError(f"saved model could not be loaded: {error}")
-        _LOADED[home] = model
-        return model, home
-
-
-def _touch_success(spark: SparkSession, home: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{home}/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
+        _LOADED[home] = (model, attempt)
+        return model, attempt

@@ -87,15 +87,18 @@ class FoldData:
 
 
 def _fold_frames(rows: DataFrame, k: int) -> list[FoldData]:
-    """Per fold: preprocessing fitted on the other folds, both sides transformed and cached."""
+    """Per fold: preprocessing fitted on the other folds, both sides transformed and cached.
+
+    The frames keep their natural partitioning: many fits run at once, so
+    splitting small frames further would only add tasks."""
     out = []
     for f in range(k):
         fit_part = rows.where(F.col("fold") != f)
         held = rows.where(F.col("fold") == f)
         prep = _preprocessing(DEFAULT_SETTING).fit(fit_part)
         cols = ["features", LABEL_INDEX]
-        out.append(FoldData(spread(prep.transform(fit_part).select(*cols)).cache(),
-                            spread(prep.transform(held).select(*cols)).cache()))
+        out.append(FoldData(prep.transform(fit_part).select(*cols).cache(),
+                            prep.transform(held).select(*cols).cache()))
     return out
 
 

@@ -411,9 +411,9 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """A description of the saved model: type, classes, load state, path, inputs."""
-    _, home = _model(spark, data_dir)
-    model, error = ms.load_model(f"{home}/model")
-    return sc.model_info(spark, model, f"{home}/model", error)
+    _, attempt = _model(spark, data_dir)
+    model, error = ms.load_model(f"{attempt}/model")
+    return sc.model_info(spark, model, f"{attempt}/model", error)
 
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,9 +441,9 @@ def _backtest(spark: SparkSession, data_dir: str):
     model, _ = _model(spark, data_dir)
     detail, failures, by_actual, summary = sc.backtest(model, _listings(spark, data_dir))
     folder = _run_folder(spark, "backtest")
-    failures.write.mode("overwrite").parquet(f"{folder}/failures")
-    by_actual.write.mode("overwrite").parquet(f"{folder}/accuracy_by_actual")
-    detail.write.mode("overwrite").parquet(f"{folder}/detail")
+    failures.write.parquet(f"{folder}/failures")
+    by_actual.write.parquet(f"{folder}/accuracy_by_actual")
+    detail.write.parquet(f"{folder}/detail")
     return spark.read.parquet(f"{folder}/detail"), summary
 
 
@@ -461,8 +461,11 @@ def backtest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it again, and compare predictions on every scorable row."""
-    model, home = _model(spark, data_dir)
-    path = ms.save_model(model, f"{home}/round-trip")
+    model, _ = _model(spark, data_dir)
+    folder = _run_folder(spark, "round-trip")
+    ms.save_model(model, folder)
+    # Saving again replaces the folder this run has just made.
+    path = ms.save_model(model, folder, overwrite=True)
     reloaded, error = ms.load_model(path)
     if reloaded is None:
         raise RuntimeError(f"reloading the saved model failed: {error}")
@@ -483,7 +486,7 @@ def text_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _run_folder(spark, "text-analysis")
     result = ta.analyse_text(_listings(spark, data_dir), word_resources(spark, data_dir),
                              export_path=f"{folder}/listings_with_text_features")
-    result.band_means.write.mode("overwrite").parquet(f"{folder}/band_means")
+    result.band_means.write.parquet(f"{folder}/band_means")
     return result.correlations
 
 

@@ -56,9 +56,9 @@ def read_listings(spark: SparkSession, path: str, schema: T.StructType = LISTING
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> str:
-    """Write ``df`` as a CSV folder with a header and no index column; an existing
-    folder is replaced. Null is an empty field, an empty string is a quoted empty
-    field, NaN is written as NaN."""
+    """Write ``df`` as a new CSV folder with a header and no index column (an
+    existing folder is an error). Null is an empty field, an empty string is a
+    quoted empty field, NaN is written as NaN."""
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.options(**_WRITE_OPTIONS).csv(path)
     return path

@@ -55,7 +55,9 @@ def test_importances_named(model):
 
 def test_round_trip(spark, sf001, model, tmp_path):
     path = ms.save_model(model, str(tmp_path / "model"))
-    ms.save_model(model, path)  # an existing folder is replaced
+    with pytest.raises(Exception):
+        ms.save_model(model, path)  # an existing folder is not replaced by default
+    ms.save_model(model, path, overwrite=True)
     reloaded, error = ms.load_model(path)
     assert error is None
     rows = sc.round_trip(model, reloaded, q._listings(spark, sf001)).collect()
