@@ -24,7 +24,6 @@ from lotline.operators import sampling as sm
 from lotline.operators.clean import clean_and_engineer, fit_fill_values
 from lotline.plans.model import LABEL_INDEX, ForestSetting, build_pipeline, forest_of, slot_names
 from lotline.schema import KEY, LABEL, PRICE_BANDS
-from lotline.sources.tables import spread
 
 # The search space: trees, depth (None is unlimited), minimum samples per leaf,
 # minimum samples to split, and bootstrap.
@@ -97,7 +96,8 @@ def _fold_frames(rows: DataFrame, k: int) -> list[FoldData]:
         held = rows.where(F.col("fold") == f)
         prep = _preprocessing(DEFAULT_SETTING).fit(fit_part)
         cols = ["features", LABEL_INDEX]
-        out.append(FoldData(prep.transform(fit_part).select(*cols).cache(),
+        ordered = stable_order(fit_part)
+        out.append(FoldData(prep.transform(ordered).select(*cols).cache(),
                             prep.transform(held).select(*cols).cache()))
     return out
 
@@ -154,8 +154,30 @@ def best_setting(trials) -> ForestSetting:
     return min(trials, key=lambda t: (t["rank"], t["trial"]))["setting"]
 
 
+ORDER_HASH = "_order_hash"
+
+
+ROWS_PER_PARTITION = 20_000
+
+
+def stable_order(rows: DataFrame) -> DataFrame:
+    """Rows in a fixed partitioning and order: hashed on the key into a number of
+    partitions set by the row count (at most the session's parallelism), sorted
+    within each by key and a hash of the whole row.
+
+    A seeded forest samples rows by their position in each partition, so without
+    this the same data in another order would grow other trees. Identical rows
+    sort next to each other, so their order does not matter."""
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    n = max(1, min(parallelism, rows.count() // ROWS_PER_PARTITION + 1))
+    if ORDER_HASH not in rows.columns:
+        rows = rows.withColumn(ORDER_HASH, F.xxhash64(*[F.col(c) for c in rows.columns]))
+    return rows.repartition(n, KEY).sortWithinPartitions(KEY, ORDER_HASH)
+
+
 def fit_model(train_rows: DataFrame, setting: ForestSetting) -> PipelineModel:
-    return build_pipeline(setting).fit(spread(train_rows))
+    """Fit the pipeline; the same rows give the same model whatever their order."""
+    return build_pipeline(setting).fit(stable_order(train_rows))
 
 
 def holdout_predictions(model: PipelineModel, test_rows: DataFrame) -> DataFrame:

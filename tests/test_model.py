@@ -127,3 +127,15 @@ def test_model_info(spark, model, tmp_path):
     missing, error = ms.load_model(str(tmp_path / "absent"))
     gone = sc.model_info(spark, missing, "absent", error).first()
     assert not gone.model_loaded and gone.error
+
+
+def test_fit_is_repeatable_whatever_the_order(spark, prepared):
+    split, _ = prepared
+    train = split.where(F.col("split") == "train")
+    shuffled = train.repartition(5).orderBy(F.rand(3))
+    a = tr.fit_model(train, SMALL)
+    b = tr.fit_model(shuffled, SMALL)
+    test = split.where(F.col("split") == "test")
+    pa = {r.uid: r.probability.toArray().tolist() for r in a.transform(test).select("uid", "probability").collect()}
+    pb = {r.uid: r.probability.toArray().tolist() for r in b.transform(test).select("uid", "probability").collect()}
+    assert pa == pb
