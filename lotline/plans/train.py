@@ -157,7 +157,7 @@ def best_setting(trials) -> ForestSetting:
 ORDER_HASH = "_order_hash"
 
 
-ROWS_PER_PARTITION = 20_000
+ROWS_PER_PARTITION = 5_000
 
 
 def stable_order(rows: DataFrame) -> DataFrame:
