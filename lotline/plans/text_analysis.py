@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from lotline.functions.text import WordResources
 from lotline.operators import text_features as tf
 from lotline.operators.sampling import sample_n
+from lotline.session import shared_dir
 from lotline.sources.csv_io import read_csv, write_csv
 from pyspark.sql import types as T
 
@@ -42,6 +43,7 @@ def analyse_text(listings: DataFrame, resources: WordResources, export_path: str
                  sample_size: int | None = None) -> TextAnalysis:
     """Run the text job over all listing rows (or a seeded sample of ``sample_size``)."""
     rows = listings if sample_size is None else sample_n(listings, sample_size)
+    shared_dir(listings.sparkSession)  # checkpoints go to the shared folder
     attached = tf.attach_features(rows, resources).checkpoint()
     if export_path is not None:
         write_csv(attached, export_path)

@@ -24,6 +24,7 @@ from lotline.operators import sampling as sm
 from lotline.operators.clean import clean_and_engineer, fit_fill_values
 from lotline.plans.model import LABEL_INDEX, ForestSetting, build_pipeline, forest_of, slot_names
 from lotline.schema import KEY, LABEL, PRICE_BANDS
+from lotline.session import shared_dir
 
 # The search space: trees, depth (None is unlimited), minimum samples per leaf,
 # minimum samples to split, and bootstrap.
@@ -214,6 +215,7 @@ def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
                       search_folds: int = SEARCH_FOLDS, score_folds: int = SCORE_FOLDS,
                       parallelism: int | None = None) -> TrainingResult:
     """The whole training job; returns the model, its reports and a one-row summary."""
+    shared_dir(spark)  # checkpoints go to the shared folder
     listings = listings.cache()
     n_rows = listings.count()
     missing_before = pr.missing_total(listings)
