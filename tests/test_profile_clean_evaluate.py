@@ -76,3 +76,20 @@ def test_metric_cases(spark):
     empty = rows.limit(0)
     s = ev.backtest_summary(empty).first()
     assert (s.total_predictions, s.correct_predictions, s.accuracy, s.average_confidence) == (0, 0, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_medians_rank_within_one_percent(spark, request, folder):
+    import math
+
+    data_dir = request.getfixturevalue(folder)
+    got = {r.column_name: r.approx_median for r in q.approx_feature_medians(spark, data_dir).collect()}
+    listings = q._listings(spark, data_dir).toPandas()
+    for column, value in got.items():
+        present = [v for v in listings[column].tolist() if v is not None and not (isinstance(v, float) and math.isnan(v))]
+        n = len(present)
+        assert value in present
+        below = sum(1 for v in present if v < value)
+        at_most = sum(1 for v in present if v <= value)
+        # Some rank of an equal value lies within 0.01 * n of n / 2.
+        assert below - 0.01 * n <= n / 2 <= at_most + 0.01 * n, (column, value)
