@@ -22,6 +22,7 @@ def _norm(row):
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
+    # Listing rows made up for the test.
     text = '  Comma, "quoted" text\nnext line  '
     rows = [(1, " city ", text, "Condo", 30.1, -97.7, 2, 1, 2010, 2, float("nan"), 8.5, 15, 3.5, 4, "650000+"),
             (2, None, "", None, None, None, None, None, None, None, None, None, None, None, None, None),

@@ -89,6 +89,7 @@ def test_score_listings_isolates_errors(spark, odd, model):
 def test_unseen_city_scores(spark, model):
     from datetime import datetime
 
+    # A request made up for the test, with a city and home type the model never saw.
     body = ('{"city": "nowhere at all", "homeType": "Castle", "latitude": 33.5, "longitude": -112.0, '
             '"garageSpaces": 2, "hasSpa": true, "yearBuilt": 2010, "numOfPatioAndPorchFeatures": 2, '
             '"lotSizeSqFt": 10000.0, "avgSchoolRating": 8.5, "MedianStudentsPerTeacher": 15, '

@@ -18,6 +18,7 @@ def test_matches_duckdb(spark, request, folder, name):
     assert_same_rows(getattr(q, name)(spark, data_dir).collect(), duck(sql, data_dir))
 
 
+# A scoring request made up for the test.
 EXAMPLE = ('{"city": "austin", "homeType": "Single Family", "latitude": 30.2672, "longitude": -97.7431, '
            '"garageSpaces": 2, "hasSpa": 1, "yearBuilt": 2010, "numOfPatioAndPorchFeatures": 2, '
            '"lotSizeSqFt": 10000.0, "avgSchoolRating": 8.5, "MedianStudentsPerTeacher": 15, '

@@ -34,6 +34,7 @@ def _resources(spark):
 
 def test_small_descriptions(spark):
     res = _resources(spark)
+    # Descriptions made up for the test.
     rows = [
         (1, None), (2, ""), (3, "Stunning, stunning POOL!!"), (4, "High-end gourmet kitchen"),
         (5, "Pools and gardens with views"), (6, "Good news: it is not new"),
