@@ -25,17 +25,25 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
+# Frames estimated below this size are spread over all cores before per-row work.
+SMALL_FRAME_BYTES = 256 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work.
 
     A small table stored as one file scans as one or two tasks, and adaptive
-    execution merges small shuffle outputs the same way; text and JSON work on
-    such a frame would use one core. Only a batch frame with fewer partitions than
-    the session's parallelism is repartitioned (round robin, repeatable on retry);
-    large inputs already have enough partitions and pass through untouched."""
+    execution merges small shuffle outputs into one partition; text and JSON work
+    on such a frame would use one core. A batch frame with fewer partitions than
+    the session's parallelism, or estimated below ``SMALL_FRAME_BYTES``, is
+    repartitioned round robin (repeatable on retry), which is cheap at that size.
+    Large inputs already have enough partitions and pass through untouched."""
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    if estimate < SMALL_FRAME_BYTES:
+        return df.repartition(target)
     return df
