@@ -43,7 +43,8 @@ def spread(df: DataFrame) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
-    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = size if isinstance(size, int) else int(size.toString())
     if estimate < SMALL_FRAME_BYTES:
         return df.repartition(target)
     return df
