@@ -103,3 +103,21 @@ def test_enrich_isolates_failures_and_persists(spark, tmp_path):
     assert out[2].llm_sentiment is None
     stored = spark.read.parquet(str(tmp_path / "replies"))
     assert stored.count() == 3
+
+
+def test_score_correlation_matches_pandas(spark, odd):
+    """Brute force: join rows and parsed replies in pandas and correlate there."""
+    attached = q.attach_features(spark, odd).toPandas()
+    scores = q.llm_parse(spark, odd).toPandas()
+    joined = attached.merge(scores, on="uid", how="left")
+    got = {r.feature: (r.correlation, r.pairs) for r in q.llm_score_correlation(spark, odd).collect()}
+    features = ["description_length", "sentiment", "luxury_keyword_count", "condition_keyword_count",
+                "amenity_keyword_count", "unique_word_count", "exclamation_count",
+                "llm_sentiment", "llm_luxury_score", "llm_appeal"]
+    for f in features:
+        both = joined[[f, "price_numeric"]].astype(float).dropna()
+        r = both[f].corr(both["price_numeric"]) if both[f].nunique() > 1 else float("nan")
+        if math.isnan(r):
+            assert f not in got
+        else:
+            assert got[f][0] == pytest.approx(r, abs=1e-9) and got[f][1] == len(both)
