@@ -7,7 +7,7 @@ probabilities, sent to every task; a batch of texts is scored with lookups and s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from math import ceil
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lotline.llm.hashed_words import raw_bytes, text_slices
 
@@ -113,13 +114,14 @@ def fit_language_model(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def identify_language(df: DataFrame, model: LanguageModel, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """The most probable language of each text: (id_col, lang_pred, score).
+                      text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """The most probable language of each text: (id_col, lang_pred, score), then the columns in ``carry``.
 
     ``score`` is the language's posterior probability. A text without a letter, and a
     null one, is ``und`` with score 0; so is every text if the model knows no language.
-    Each row is judged by itself, whatever its id; other columns are ignored.
+    Each row is judged by itself, whatever its id; columns not in ``carry`` are ignored.
     """
+    carry = [c for c in carry if c not in (id_col, "lang_pred", "score")]
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +137,9 @@ def identify_language(df: DataFrame, model: LanguageModel, id_col: str = "doc_id
                                      for row, prior in zip(model.log_probs, model.priors, strict=True)])
                     best[some] = logs.argmax(axis=0)
                     chance[some] = 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)
-                yield pa.record_batch({"id": batch.column(0)[a:b], "lang_pred": pa.array(names[best], pa.string()),
-                                       "score": chance})
+                judged = [batch.column(0)[a:b], pa.array(names[best], pa.string()), pa.array(chance)]
+                yield pa.record_batch([*judged, *(c[a:b] for c in batch.columns[2:])], names=kinds.names)
 
-    kind = df.schema[id_col].dataType.simpleString()
-    return df.select(id_col, F.col(text_col).cast("string")).mapInArrow(
-        score, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    kinds = StructType([StructField(id_col, df.schema[id_col].dataType), StructField("lang_pred", StringType()),
+                        StructField("score", DoubleType()), *(df.schema[c] for c in carry)])
+    return df.select(id_col, F.col(text_col).cast("string"), *carry).mapInArrow(score, kinds)

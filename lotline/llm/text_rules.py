@@ -30,7 +30,7 @@ COMMON_WORDS = {
 }
 #: A distribution is judged from so many characters, or words that are common ones of the language.
 MIN_CHARACTERS, MIN_COMMON = 100, 20
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.6
+MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.6
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
