@@ -142,4 +142,5 @@ def identify_language(df: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
     kinds = StructType([StructField(id_col, df.schema[id_col].dataType), StructField("lang_pred", StringType()),
                         StructField("score", DoubleType()), *(df.schema[c] for c in carry)])
-    return df.select(id_col, F.col(text_col).cast("string"), *carry).mapInArrow(score, kinds)
+    columns = df.select(id_col, F.col(text_col).cast("string"), *carry)
+    return columns.toDF(*(f"c{i}" for i in range(len(carry) + 2))).mapInArrow(score, kinds)

@@ -128,27 +128,9 @@ def _promising(posterior: _Posterior) -> Callable[[Iterator[pa.RecordBatch]], It
     return prune
 
 
-def _across(posterior: _Posterior, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Promising pairs of different components in each cell; a cell's rows follow each other.
-
-    Columns: cell, side, id, n_shingles, component, signature. Sides 0 and 1 are two
-    blocks of one band's documents, compared with each other; side 2 is a block that is
-    compared with itself.
-    """
-
-    def cell_pairs(rows: pa.Table) -> pa.RecordBatch:
-        side, ids, sizes, component = (rows.column(i).to_numpy() for i in (1, 2, 3, 4))
-        left, right = (np.flatnonzero(side != 1), np.flatnonzero(side != 0))
-        a, b = np.nonzero((component[left][:, None] != component[right])
-                          & (np.minimum(sizes[left][:, None], sizes[right])
-                             >= threshold * np.maximum(sizes[left][:, None], sizes[right])))
-        a, b = left[a], right[b]
-        once = (side[a] != 2) | (a < b)
-        a, b = a[once], b[once]
-        kept = posterior.survivors(_marks(rows.column(5)), a, b)
-        return pa.record_batch({"src": ids[a[kept]], "dst": ids[b[kept]]})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_cell(work: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``work`` to the rows of each cell (column 0), which follow each other."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in batches:
             cell = batch.column(0).to_numpy()
@@ -156,13 +138,69 @@ def _across(posterior: _Posterior, threshold: float) -> Callable[[Iterator[pa.Re
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 if b > a:
                     if rest and rest[0].column(0)[0].as_py() != cell[a]:
-                        yield cell_pairs(pa.Table.from_batches(rest))
+                        yield work(pa.Table.from_batches(rest))
                         rest = []
                     rest.append(batch.slice(a, b - a))
         if rest:
-            yield cell_pairs(pa.Table.from_batches(rest))
+            yield work(pa.Table.from_batches(rest))
+
+    return run
+
+
+def _cell_pairs(rows: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a cell that aren't connected yet and have sizes close enough.
+
+    Columns: cell, side, id, n_shingles, component, and one more. Sides 0 and 1 are two
+    blocks of one band's documents, to be compared with each other; side 2 is a block to
+    be compared with itself.
+    """
+    side, _, sizes, component = (rows.column(i).to_numpy() for i in range(1, 5))
+    left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    a, b = np.nonzero((component[left][:, None] != component[right])
+                      & (np.minimum(sizes[left][:, None], sizes[right])
+                         >= threshold * np.maximum(sizes[left][:, None], sizes[right])))
+    a, b = left[a], right[b]
+    once = (side[a] != 2) | (a < b)
+    return a[once], b[once]
+
+
+def _open_questions(posterior: _Posterior, threshold: float) -> Callable[[pa.Table], pa.RecordBatch]:
+    """The documents of a cell that are in a pair which may reach the threshold."""
+    def work(rows: pa.Table) -> pa.RecordBatch:
+        a, b = _cell_pairs(rows, threshold)
+        kept = posterior.survivors(_marks(rows.column(5)), a, b) if len(a) else a
+        chosen = np.unique(np.concatenate([a[kept], b[kept]]))
+        return rows.select(range(5)).take(pa.array(chosen)).combine_chunks().to_batches()[0] if len(chosen) else (
+            pa.RecordBatch.from_pylist([], rows.select(range(5)).schema))
+
+    return work
+
+
+def _cell_links(threshold: float) -> Callable[[pa.Table], pa.RecordBatch]:
+    """The pairs of a cell whose full shingle sets reach the threshold, from products of 0/1 matrices."""
+    percent = round(threshold * 100)
 
-    return compare
+    def work(rows: pa.Table) -> pa.RecordBatch:
+        ids, sizes = rows.column(2).to_numpy(), rows.column(3).to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column(5).to_pylist()]
+        _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        number = np.cumsum(times > 1) - 1  # shingles of one document only are in no intersection
+        owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        shared = times[shingle] > 1
+        owner, shingle = owner[shared], number[shingle[shared]]
+        order = np.argsort(shingle, kind="stable")
+        owner, shingle = owner[order], shingle[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
+            here = slice(*np.searchsorted(shingle, [first, first + 4096]))
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[owner[here], shingle[here] - first] = 1
+            common += has @ has.T
+        a, b = _cell_pairs(rows, threshold)
+        similar = 100 * common[a, b] >= percent * (sizes[a] + sizes[b] - common[a, b])
+        return pa.record_batch({"src": ids[a[similar]], "dst": ids[b[similar]]})
+
+    return work
 
 
 def _similar(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -180,6 +218,15 @@ def _similar(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return verify
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text: (id, members)."""
+    for batch in batches:
+        for a, b in text_slices(batch.column(1)):
+            members, sizes = shingle_sets(batch.column(1)[a:b])
+            parts = np.split(members, np.cumsum(sizes)[:-1])
+            yield pa.record_batch({"id": batch.column(0)[a:b], "members": pa.array([x.tobytes() for x in parts], pa.binary())})
+
+
 def _linked(near: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (src, dst) of ``near`` whose full shingle sets reach the threshold."""
     wanted = near.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
@@ -203,7 +250,9 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
        connects most groups, with as many pairs as documents.
     2. Bands whose documents are still in different components are compared within
        themselves, in cells of at most two blocks of about ``block`` documents, and
-       only pairs of different components come out.
+       only links between different components come out. Many versions of one text
+       that are a little less similar than the threshold cost arithmetic there, but no
+       row for each pair.
 
     No pair is skipped for the size of its group. A pair at the threshold is missed
     with a chance of about 2e-5: that it shares no band, or that its posterior dips
@@ -238,16 +287,21 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     placed = members.join(component, F.col("id") == F.col("node"), "left").select(
         "band", "id", "n_shingles", "members", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+    placed = saved(placed.join(split.select("band"), "band"), "split")
     blocks = F.ceil(F.col("members") / block).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    cells = placed.join(split.select("band"), "band").withColumn("mine", mine).withColumn(
+    cells = placed.withColumn("mine", mine).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(signatures, "id").select(
         F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"),
         F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side"),
         "id", "n_shingles", "component", "signature")
-    near = saved(cells.repartition("cell").sortWithinPartitions("cell")
-                 .mapInArrow(_across(posterior, threshold), "src long, dst long").distinct(), "near")
-    more = _linked(near, docs, threshold)
+    in_cells = lambda rows: rows.repartition("cell").sortWithinPartitions("cell")
+    unclear = saved(in_cells(cells).mapInArrow(_by_cell(_open_questions(posterior, threshold)),
+                                               "cell long, side int, id long, n_shingles long, component long"), "unclear")
+    sets = saved(docs.join(unclear.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
+                 .mapInArrow(_sets, "id long, members binary"), "sets")
+    more = saved(in_cells(unclear.join(sets, "id").select(*unclear.columns, "members"))
+                 .mapInArrow(_by_cell(_cell_links(threshold)), "src long, dst long").distinct(), "links")
     component = saved(connected_components(links.union(more)), "components")
 
     groups = classes.join(component, F.col("first") == F.col("node"), "left").select(
