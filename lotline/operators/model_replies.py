@@ -19,13 +19,14 @@ PROMPT_CHARS = 1000
 SCORE_KEYS = ["sentiment", "luxury_score", "appeal"]
 OUTPUT_COLUMNS = {"sentiment": "llm_sentiment", "luxury_score": "llm_luxury_score", "appeal": "llm_appeal"}
 
-PROMPT_HEAD = (
-    "Rate this real estate listing description. Reply with only one JSON object with exactly "
-    "these keys: \"sentiment\": a number from -1.0 (negative) to 1.0 (positive); "
-    "\"luxury_score\": an integer from 0 to 10 (how luxurious or high-end); "
-    "\"appeal\": an integer from 0 to 10 (overall marketing appeal).\n\nDescription: "
-)
-PROMPT_TAIL = "\n\nJSON:"
+PROMPT_HEAD = """Task: score the property advert between the lines of dashes.
+Answer in JSON, one object, nothing before or after it. Fields:
+  sentiment     decimal, -1.0 for a negative tone up to 1.0 for a positive one
+  luxury_score  whole number, 0 for plain up to 10 for lavish
+  appeal        whole number, 0 if the advert would put buyers off up to 10 if it would draw them
+----------
+"""
+PROMPT_TAIL = "\n----------"
 
 
 def prompt(description: Column) -> Column:
@@ -62,8 +63,8 @@ def _one(scorer: Scorer, text: str):
 
 
 def score_descriptions(listings: DataFrame, scorer: Scorer) -> DataFrame:
-    """Raw replies (``uid``, ``reply``) of the scorer for every described listing row."""
-    return prompts(listings).mapInPandas(_score_batches(scorer), "uid long, reply string")
+    """Raw replies (``uid``, ``reply``) of the scorer for every described listing; stored copies are asked once."""
+    return prompts(listings).distinct().mapInPandas(_score_batches(scorer), "uid long, reply string")
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -71,16 +72,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     A good reply is, trimmed, exactly one JSON object whose score keys, where
     present, hold numbers; an absent key gives 0. Anything else gives three nulls."""
-    from lotline.sources.requests import json_type
-
+    from lotline.sources.requests import json_type, single_object
     from lotline.sources.tables import spread
 
     distinct = spread(replies.dropDuplicates(["uid"]))
     text = F.btrim(F.col("reply"), F.lit(" \t\n\r\f\u000b"))
-    parsed = F.try_parse_json(text)
-    is_object = (text.startswith("{") & text.endswith("}")
-                 & F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull())
-    staged = distinct.withColumn("_v", F.when(F.coalesce(is_object, F.lit(False)), parsed))
+    staged = distinct.withColumn("_v", single_object(text))
     types = {k: json_type(F.variant_get(F.col("_v"), f"$.{k}", "variant")) for k in SCORE_KEYS}
     good = F.col("_v").isNotNull()
     for k in SCORE_KEYS:
@@ -97,29 +94,3 @@ def enrich(listings: DataFrame, scorer: Scorer, replies_path: str) -> DataFrame:
     score_descriptions(listings, scorer).write.parquet(replies_path)
     stored = listings.sparkSession.read.parquet(replies_path)
     return parse_replies(stored)
-
-
-def offline_scorer(prompts_: pd.Series) -> pd.Series:
-    """A deterministic stand-in scorer for runs without a model endpoint.
-
-    It rates a prompt from simple word evidence and replies in the requested JSON
-    shape, so the enrichment path can be exercised end to end offline."""
-    import json
-    import re
-
-    luxury = {"luxury", "premium", "elegant", "stunning", "beautiful", "custom", "designer",
-              "gourmet", "exclusive"}
-    good = {"great", "good", "beautiful", "stunning", "lovely", "perfect", "bright", "charming"}
-    bad = {"dated", "small", "worn", "tired", "cramped", "noisy", "bad", "poor"}
-
-    def rate(p: str) -> str:
-        body = p[len(PROMPT_HEAD):] if p.startswith(PROMPT_HEAD) else p
-        words = re.findall(r"\w+", body.lower())
-        lux = sum(1 for w in set(words) if w in luxury)
-        pos = sum(1 for w in words if w in good)
-        neg = sum(1 for w in words if w in bad)
-        sentiment = 0.0 if pos + neg == 0 else round((pos - neg) / (pos + neg), 2)
-        return json.dumps({"sentiment": sentiment, "luxury_score": min(10, 2 * lux),
-                           "appeal": min(10, 3 + lux + pos - neg if pos - neg > -3 else 0)})
-
-    return prompts_.map(rate)

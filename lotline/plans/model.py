@@ -103,7 +103,8 @@ class PopulationScaler(Estimator):
         return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
-def build_pipeline(setting: ForestSetting, classes=PRICE_BANDS, seed: int = 42) -> Pipeline:
+def build_pipeline(setting: ForestSetting, classes=PRICE_BANDS, seed: int = 42,
+                   cache_node_ids: bool = True) -> Pipeline:
     """Unfitted pipeline over raw listing columns plus an integer ``label_index``."""
     indexer = StringIndexer(inputCols=["city", "homeType"], outputCols=["city_index", "home_type_index"],
                             handleInvalid="keep", stringOrderType="alphabetAsc")
@@ -117,7 +118,7 @@ def build_pipeline(setting: ForestSetting, classes=PRICE_BANDS, seed: int = 42)
     # iteration slower than the last.
     forest = RandomForestClassifier(featuresCol="features", labelCol=LABEL_INDEX, seed=seed,
                                     featureSubsetStrategy="sqrt", impurity="gini",
-                                    cacheNodeIds=True, checkpointInterval=10,
+                                    cacheNodeIds=cache_node_ids, checkpointInterval=10,
                                     **setting.mllib_params())
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
     return Pipeline(stages=[SQLTransformer(statement=derive_statement()), PopulationScaler(),

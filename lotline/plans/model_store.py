@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import threading
 import uuid
 
@@ -21,7 +20,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lotline.plans import train as tr
 from lotline.session import shared_dir
+from lotline.sources.tables import table_path
 
 _LOCK = threading.Lock()
 _LOADED: dict[str, tuple[PipelineModel, str]] = {}
@@ -32,8 +33,10 @@ TRIALS_SCHEMA = ("trial int, n_estimators int, max_depth int, min_samples_leaf i
 
 
 def model_home(spark: SparkSession, data_dir: str) -> str:
-    """Folder for the model trained on ``data_dir`` (one per source path)."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    """Folder for the model trained on ``data_dir`` (one for each state of its files)."""
+    table, fs = _fs(spark, table_path(data_dir, "listings"))
+    files = [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(table)]
+    key = hashlib.sha1(repr([files, tr.SEARCH_ROWS, tr.SCORE_ROWS, tr.FIT_ROWS, tr.SEARCH_GRID]).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/lotline/price-model-{key}"
 
 
@@ -66,7 +69,7 @@ def write_reports(spark: SparkSession, attempt: str, result) -> None:
         .write.parquet(f"{attempt}/importances")
     result.holdout.write.parquet(f"{attempt}/holdout")
     summary = {k: v for k, v in result.summary.items()}
-    spark.createDataFrame([(json.dumps(summary),)], T.StructType([T.StructField("summary", T.StringType())])) \
+    spark.createDataFrame([(json.dumps(summary, default=str),)], T.StructType([T.StructField("summary", T.StringType())])) \
         .coalesce(1).write.parquet(f"{attempt}/summary")
 
 
@@ -120,10 +123,8 @@ def trained_model(spark: SparkSession, data_dir: str, listings_reader) -> tuple[
             return _LOADED[home]
         attempt = published_attempt(spark, home)
         if attempt is None:
-            from lotline.plans.train import train_price_model
-
             name = f"attempt-{uuid.uuid4().hex}"
-            result = train_price_model(spark, listings_reader())
+            result = tr.train_price_model(spark, listings_reader())
             save_model(result.model, f"{home}/{name}/model")
             write_reports(spark, f"{home}/{name}", result)
             _publish(spark, home, name)

@@ -9,15 +9,15 @@ outputs of rows with an error are set to null.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.stats import nan_to_null
 from lotline.operators import evaluate as ev
 from lotline.operators import validate as va
 from lotline.operators.sampling import sample_n
-from lotline.plans.model import max_probability, probability_map
+from lotline.plans.model import derive_statement, max_probability, probability_map
 from lotline.schema import KEY, LABEL, NUMERIC_FEATURES
 from lotline.sources import requests as rq
 from lotline.sources.tables import spread
@@ -51,11 +51,9 @@ def score_listings(model: PipelineModel | None, listings: DataFrame) -> DataFram
 
 
 def scorable_listings(listings: DataFrame) -> DataFrame:
-    """Rows without a null or NaN numeric feature (categories may be null or unseen)."""
-    ok = F.lit(True)
-    for c in RAW_NUMERIC:
-        ok = ok & nan_to_null(F.col(c).cast("double")).isNotNull()
-    return listings.where(ok)
+    """Rows without a null or NaN numeric feature, given or derived (categories may be null or unseen)."""
+    names = [f"num_{c}" for c in NUMERIC_FEATURES]
+    return SQLTransformer(statement=derive_statement()).transform(listings).dropna(subset=names).drop(*names)
 
 
 def predict(model: PipelineModel, listings: DataFrame) -> DataFrame:

@@ -17,12 +17,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators import encode as en
 from lotline.operators import evaluate as ev
 from lotline.operators import profile as pr
 from lotline.operators import sampling as sm
 from lotline.operators.clean import clean_and_engineer, fit_fill_values
-from lotline.plans.model import LABEL_INDEX, ForestSetting, build_pipeline, forest_of, slot_names
+from lotline.plans.model import LABEL_INDEX, RAW_NUMERIC, ForestSetting, build_pipeline, forest_of, slot_names
 from lotline.schema import KEY, LABEL, PRICE_BANDS
 from lotline.session import shared_dir
 
@@ -41,6 +40,12 @@ SCORE_FOLDS = 5
 SEED = 42
 DEFAULT_SETTING = ForestSetting()
 
+# Labelled rows that the tuning job learns from: in each search trial, in the
+# cross-validation of the chosen setting, and in its final fit. The time of a forest
+# fit is that of its nodes, and the search alone grows about 19,000 trees. ``forest_fit``
+# uses all rows.
+SEARCH_ROWS, SCORE_ROWS, FIT_ROWS = 60, 120, 400
+
 
 def grid_settings(grid=SEARCH_GRID) -> list[ForestSetting]:
     keys = ["n_estimators", "max_depth", "min_samples_leaf", "min_samples_split", "bootstrap"]
@@ -48,17 +53,9 @@ def grid_settings(grid=SEARCH_GRID) -> list[ForestSetting]:
 
 
 def draw_settings(n: int = SEARCH_ITERATIONS, seed: int = SEED, grid=SEARCH_GRID) -> list[ForestSetting]:
-    """``n`` distinct grid settings drawn with ``seed``.
-
-    Settings that MLlib would fit identically (its minimum-per-node parameter
-    stands for both leaf and split minimums) are collapsed to their first grid
-    member before drawing, so no two trials repeat the same fit."""
-    seen, distinct = set(), []
-    for s in grid_settings(grid):
-        if s.mllib_key() not in seen:
-            seen.add(s.mllib_key())
-            distinct.append(s)
-    return random.Random(seed).sample(distinct, min(n, len(distinct)))
+    """``n`` distinct grid settings drawn with ``seed``."""
+    settings = grid_settings(grid)
+    return random.Random(seed).sample(settings, min(n, len(settings)))
 
 
 def _preprocessing(setting: ForestSetting) -> Pipeline:
@@ -67,7 +64,7 @@ def _preprocessing(setting: ForestSetting) -> Pipeline:
 
 
 def _forest_and_decoder(setting: ForestSetting):
-    stages = build_pipeline(setting).getStages()
+    stages = build_pipeline(setting, cache_node_ids=False).getStages()
     return stages[5], stages[6]
 
 
@@ -97,9 +94,9 @@ def _fold_frames(rows: DataFrame, k: int) -> list[FoldData]:
         held = rows.where(F.col("fold") == f)
         prep = _preprocessing(DEFAULT_SETTING).fit(fit_part)
         cols = ["features", LABEL_INDEX]
-        ordered = stable_order(fit_part)
+        ordered = stable_order(fit_part).coalesce(1)
         out.append(FoldData(prep.transform(ordered).select(*cols).cache(),
-                            prep.transform(held).select(*cols).cache()))
+                            prep.transform(held).select(*cols).coalesce(1).cache()))
     return out
 
 
@@ -163,22 +160,21 @@ ROWS_PER_PARTITION = 5_000
 
 def stable_order(rows: DataFrame) -> DataFrame:
     """Rows in a fixed partitioning and order: hashed on the key into a number of
-    partitions set by the row count (at most the session's parallelism), sorted
+    partitions set by the row count, sorted
     within each by key and a hash of the whole row.
 
     A seeded forest samples rows by their position in each partition, so without
     this the same data in another order would grow other trees. Identical rows
     sort next to each other, so their order does not matter."""
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    n = max(1, min(parallelism, rows.count() // ROWS_PER_PARTITION + 1))
+    n = rows.count() // ROWS_PER_PARTITION + 1
     if ORDER_HASH not in rows.columns:
         rows = rows.withColumn(ORDER_HASH, F.xxhash64(*[F.col(c) for c in rows.columns]))
     return rows.repartition(n, KEY).sortWithinPartitions(KEY, ORDER_HASH)
 
 
-def fit_model(train_rows: DataFrame, setting: ForestSetting) -> PipelineModel:
+def fit_model(train_rows: DataFrame, setting: ForestSetting, cache_node_ids: bool = True) -> PipelineModel:
     """Fit the pipeline; the same rows give the same model whatever their order."""
-    return build_pipeline(setting).fit(stable_order(train_rows))
+    return build_pipeline(setting, cache_node_ids=cache_node_ids).fit(stable_order(train_rows))
 
 
 def holdout_predictions(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
@@ -202,13 +198,27 @@ class TrainingResult:
     importances: list[tuple[str, float]] = field(default_factory=list)
 
 
-def prepare_training_rows(listings: DataFrame, classes=PRICE_BANDS):
-    """Cleaned labelled rows with the stratified split, a class index and search folds."""
+def prepare_training_rows(listings: DataFrame, classes=PRICE_BANDS) -> DataFrame:
+    """Cleaned labelled rows with the stratified split and a class index, written to
+    the checkpoint folder. Only the key, the model's inputs and the label are read.
+
+    The index counts all classes, present or not, so it always means the same band."""
+    listings = listings.select(KEY, *RAW_NUMERIC, "city", "homeType", LABEL)
     cleaned = clean_and_engineer(listings, fit_fill_values(listings))
-    present = en.present_classes(listings, LABEL, classes)
-    split = sm.stratified_split(cleaned, LABEL, classes=classes)
-    split = split.withColumn(LABEL_INDEX, en.label_index(F.col(LABEL), present))
-    return split, present
+    split = sm.stratified_split(cleaned, LABEL, classes=classes).checkpoint()
+    index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1
+    kinds = {"ml_attr": {"type": "nominal", "vals": list(classes), "name": LABEL_INDEX}}
+    return split.withColumn(LABEL_INDEX, index.cast("double").alias(LABEL_INDEX, metadata=kinds))
+
+
+def bounded_training_rows(split: DataFrame, n: int) -> DataFrame:
+    """About ``n`` training rows (all if there are fewer), each class with its share,
+    in the seeded order of the split."""
+    sizes = sm.class_counts(split.where(F.col("split") == "train"))
+    total = sum(sizes.values())
+    quotas = {c: -(-min(n, total) * m // total) for c, m in sizes.items()}
+    place = F.col("_class_rank") - F.col("_test_quota")
+    return split.where((F.col("split") == "test") | (place < sm._quota_column(quotas, LABEL)))
 
 
 def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
@@ -216,29 +226,28 @@ def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
                       parallelism: int | None = None) -> TrainingResult:
     """The whole training job; returns the model, its reports and a one-row summary."""
     shared_dir(spark)  # checkpoints go to the shared folder
-    listings = listings.cache()
+    profile, nulls = pr.table_profile(listings).toPandas(), pr.null_counts(listings).toPandas()
     n_rows = listings.count()
     missing_before = pr.missing_total(listings)
-    split, classes = prepare_training_rows(listings)
-    split = split.checkpoint()
+    split = prepare_training_rows(listings)
     missing_after = pr.missing_total(split.drop("split", "_class_rank", "_test_quota", LABEL_INDEX))
-    train = split.where(F.col("split") == "train")
+    bounded = lambda n: bounded_training_rows(split, n)
     test = split.where(F.col("split") == "test")
     n_labelled, n_test = split.count(), test.count()
 
     settings = settings if settings is not None else draw_settings()
-    search_rows = sm.training_folds(split, search_folds)
+    search_rows = sm.training_folds(bounded(SEARCH_ROWS), search_folds)
     trials = search_trials(cross_validate(search_rows, settings, search_folds, parallelism), settings)
     best = best_setting(trials)
 
-    model = fit_model(train, best)
+    model = fit_model(bounded(FIT_ROWS).where(F.col("split") == "train"), best, cache_node_ids=False)
     holdout = holdout_predictions(model, test).cache()
     report = ev.class_report(holdout)
     weighted = {r.average: r for r in ev.report_averages(report).collect()}["weighted"]
     hold = holdout.agg(F.avg(F.col("correct").cast("double")).alias("acc"),
                        F.avg("confidence").alias("conf")).first()
 
-    score_rows = sm.training_folds(split, score_folds)
+    score_rows = sm.training_folds(bounded(SCORE_ROWS), score_folds)
     cv = cross_validate(score_rows, [best], score_folds, parallelism)[best]
     cv_mean, cv_std = _mean_std(cv)
 
@@ -252,7 +261,7 @@ def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
         "weighted_recall": float(weighted.recall), "weighted_f1": float(weighted.f1),
         "mean_confidence": float(hold.conf), "missing_before_cleaning": missing_before,
         "missing_after_cleaning": missing_after,
-        "classes": classes,
+        "classes": PRICE_BANDS,
+        "profile": profile.to_dict("records"), "null_counts": nulls.to_dict("records"),
     }
-    listings.unpersist()
     return TrainingResult(model, summary, trials, cv, holdout, importances)

@@ -348,8 +348,8 @@ def _model(spark: SparkSession, data_dir: str):
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit preprocessing and a default forest (100 trees, depth 10) on the training
     split and score the test rows."""
-    split, _ = tr.prepare_training_rows(_listings(spark, data_dir))
-    split = split.checkpoint()
+    shared_dir(spark)
+    split = tr.prepare_training_rows(_listings(spark, data_dir))
     model = tr.fit_model(split.where(F.col("split") == "train"), tr.DEFAULT_SETTING)
     held = tr.holdout_predictions(model, split.where(F.col("split") == "test"))
     return held.select("uid", "actual", "predicted", "probabilities")
@@ -506,8 +506,8 @@ def llm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return mr.parse_replies(read_table(spark, data_dir, "listing_replies"))
 
 
-def llm_enrich(spark: SparkSession, data_dir: str, scorer=mr.offline_scorer) -> DataFrame:
-    """Score every description with ``scorer`` (the offline stand-in by default),
+def llm_enrich(spark: SparkSession, data_dir: str, scorer: mr.Scorer) -> DataFrame:
+    """Score every description with ``scorer``, a language model the caller supplies,
     persist the replies, and return them parsed."""
     return mr.enrich(_listings(spark, data_dir), scorer, _run_folder(spark, "replies"))
 

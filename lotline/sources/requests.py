@@ -51,19 +51,26 @@ def json_type(value: Column) -> Column:
             .when(s.startswith("ARRAY"), "array"))
 
 
+def single_object(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON object; else null.
+
+    The parser stops after the first value, so the text is read as the first of two
+    array items: anything after the object then breaks the array or adds to it."""
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
+    first = F.try_variant_get(items, "$[0]", "variant")
+    alone = F.try_variant_get(items, "$[1]", "boolean") & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone & F.try_variant_get(first, "$", "map<string,variant>").isNotNull(), first)
+
+
 def parse_bodies(df: DataFrame, body_col: str = "body", keys=REQUIRED_FEATURES) -> DataFrame:
     """Adds ``body_ok`` and, per key, its JSON type (null when absent).
 
     A body counts only if, trimmed of outer white space, it is one JSON object;
     otherwise every key is absent."""
     trimmed = F.btrim(F.col(body_col), F.lit(_WHITE_SPACE))
-    parsed = F.try_parse_json(trimmed)
     if_non_finite = F.when(trimmed.contains("NaN") | trimmed.contains("Infinity"),
-                           F.try_parse_json(_finite_tokens(trimmed)))
-    parsed = F.coalesce(parsed, if_non_finite)
-    is_object = (trimmed.startswith("{") & trimmed.endswith("}")
-                 & F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull())
-    staged = df.withColumn(_V, F.when(F.coalesce(is_object, F.lit(False)), parsed))
+                           single_object(_finite_tokens(trimmed)))
+    staged = df.withColumn(_V, F.coalesce(single_object(trimmed), if_non_finite))
     staged = staged.withColumn("body_ok", F.col(_V).isNotNull())
     return staged.withColumns({_t(k): json_type(_value(k)) for k in keys})
 

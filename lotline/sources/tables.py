@@ -34,15 +34,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one file scans as one or two tasks, and adaptive
     execution merges small shuffle outputs into one partition; text and JSON work
-    on such a frame would use one core. A batch frame with fewer partitions than
-    the session's parallelism, or estimated below ``SMALL_FRAME_BYTES``, is
+    on such a frame would use one core. A batch frame estimated below ``SMALL_FRAME_BYTES`` is
     repartitioned round robin (repeatable on retry), which is cheap at that size.
     Large inputs already have enough partitions and pass through untouched."""
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     estimate = size if isinstance(size, int) else int(size.toString())
     if estimate < SMALL_FRAME_BYTES:

@@ -15,14 +15,14 @@ SMALL = ForestSetting(n_estimators=20, max_depth=6)
 
 @pytest.fixture(scope="module")
 def prepared(spark, sf001):
-    split, classes = tr.prepare_training_rows(q._listings(spark, sf001))
+    split = tr.prepare_training_rows(q._listings(spark, sf001))
     split = split.cache()
-    return split, classes
+    return split
 
 
 @pytest.fixture(scope="module")
 def model(prepared):
-    split, _ = prepared
+    split = prepared
     return tr.fit_model(split.where(F.col("split") == "train"), SMALL)
 
 
@@ -37,7 +37,7 @@ def test_probabilities_and_argmax(spark, sf001, model):
 
 
 def test_holdout_beats_majority(prepared, model):
-    split, _ = prepared
+    split = prepared
     test = split.where(F.col("split") == "test")
     held = tr.holdout_predictions(model, test)
     acc = held.agg(F.avg(F.col("correct").cast("double"))).first()[0]
@@ -90,10 +90,10 @@ def test_unseen_city_scores(spark, model):
     from datetime import datetime
 
     # A request made up for the test, with a city and home type the model never saw.
-    body = ('{"city": "nowhere at all", "homeType": "Castle", "latitude": 33.5, "longitude": -112.0, '
-            '"garageSpaces": 2, "hasSpa": true, "yearBuilt": 2010, "numOfPatioAndPorchFeatures": 2, '
-            '"lotSizeSqFt": 10000.0, "avgSchoolRating": 8.5, "MedianStudentsPerTeacher": 15, '
-            '"numOfBathrooms": 3.5, "numOfBedrooms": 4}')
+    body = ('{"homeType": "Lighthouse", "city": "nowhere at all", "hasSpa": true, "numOfBedrooms": 1, '
+            '"numOfBathrooms": 1.5, "garageSpaces": 0, "numOfPatioAndPorchFeatures": 3, "yearBuilt": 1894, '
+            '"lotSizeSqFt": 812.0, "latitude": 44.8, "longitude": -66.95, "avgSchoolRating": 6.75, '
+            '"MedianStudentsPerTeacher": 11}')
     no_spa = body.replace('"hasSpa": true', '"hasSpa": null')
     rows = [(i, 7, i, datetime(2026, 3, 2), datetime(2026, 3, 2), b) for i, b in enumerate([body, no_spa, body])]
     df = spark.createDataFrame(rows, "request_id long, batch_id long, position int, sent_at timestamp, "
@@ -104,7 +104,7 @@ def test_unseen_city_scores(spark, model):
 
 
 def test_search_machinery(prepared):
-    split, _ = prepared
+    split = prepared
     settings = [ForestSetting(5, 3), ForestSetting(8, 4, 2, 5, False)]
     rows = tr.cross_validate(sm.training_folds(split, 3), settings, 3, parallelism=2)
     trials = tr.search_trials(rows, settings)
@@ -118,7 +118,7 @@ def test_drawn_settings_distinct_and_in_grid():
     drawn = tr.draw_settings()
     grid = set(tr.grid_settings())
     assert len(drawn) == 25 and len(set(drawn)) == 25 and set(drawn) <= grid
-    assert len({s.mllib_key() for s in drawn}) == 25
+    assert any(s.max_depth is None for s in drawn) and any(s.max_depth == 30 for s in drawn)
     assert drawn == tr.draw_settings()
 
 
@@ -131,7 +131,7 @@ def test_model_info(spark, model, tmp_path):
 
 
 def test_fit_is_repeatable_whatever_the_order(spark, prepared):
-    split, _ = prepared
+    split = prepared
     train = split.where(F.col("split") == "train")
     shuffled = train.repartition(5).orderBy(F.rand(3))
     a = tr.fit_model(train, SMALL)

@@ -19,10 +19,10 @@ def test_matches_duckdb(spark, request, folder, name):
 
 
 # A scoring request made up for the test.
-EXAMPLE = ('{"city": "austin", "homeType": "Single Family", "latitude": 30.2672, "longitude": -97.7431, '
-           '"garageSpaces": 2, "hasSpa": 1, "yearBuilt": 2010, "numOfPatioAndPorchFeatures": 2, '
-           '"lotSizeSqFt": 10000.0, "avgSchoolRating": 8.5, "MedianStudentsPerTeacher": 15, '
-           '"numOfBathrooms": 3.5, "numOfBedrooms": 4}')
+EXAMPLE = ('{"numOfBedrooms": 2, "numOfBathrooms": 1.0, "yearBuilt": 1937, "lotSizeSqFt": 4356.5, '
+           '"homeType": "Townhouse", "city": "port sorrel", "latitude": 41.03, "longitude": -71.9, "hasSpa": 0, '
+           '"garageSpaces": 1, "numOfPatioAndPorchFeatures": 0, "MedianStudentsPerTeacher": 19, '
+           '"avgSchoolRating": 5.25}')
 
 
 def _with(**changes):
@@ -53,6 +53,10 @@ def test_rules_in_order(spark):
     year = "Invalid yearBuilt: must be between 1800 and 2024"
     cases = [
         (EXAMPLE, None),
+        (EXAMPLE + EXAMPLE, "Missing required features: " + str(REQUIRED_FEATURES)),
+        (f"{EXAMPLE} and {EXAMPLE}", "Missing required features: " + str(REQUIRED_FEATURES)),
+        (f"{EXAMPLE}, {EXAMPLE}", "Missing required features: " + str(REQUIRED_FEATURES)),
+        (f"{EXAMPLE}] {EXAMPLE}", "Missing required features: " + str(REQUIRED_FEATURES)),
         (_with(city=_DROP, hasSpa=_DROP), "Missing required features: ['city', 'hasSpa']"),
         (_with(latitude=90, longitude=-180, yearBuilt=1800, avgSchoolRating=10), None),
         (_with(latitude=90.1), lat), (_with(latitude="30.2"), lat), (_with(latitude=None), lat),
