@@ -62,7 +62,7 @@ def test_rules_in_order(spark):
         (_with(latitude=90.1), lat), (_with(latitude="30.2"), lat), (_with(latitude=None), lat),
         (_with(longitude=181), "Invalid longitude: must be between -180 and 180"),
         (_with(yearBuilt=1799), year), (_with(yearBuilt=2025), year),
-        (EXAMPLE.replace('"yearBuilt": 2010', '"yearBuilt": 2010.0'), year),
+        (EXAMPLE.replace('"yearBuilt": 1937', '"yearBuilt": 1937.0'), year),
         (_with(latitude=95, yearBuilt=2030), lat),
         (_with(numOfBedrooms=-1), "Invalid numOfBedrooms: must be non-negative"),
         (_with(numOfBathrooms=-1), "Invalid numOfBathrooms: must be non-negative"),
