@@ -103,6 +103,18 @@ class PopulationScaler(Estimator):
         return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
+def build_forest(setting: ForestSetting, seed: int = 42, cache_node_ids: bool = True) -> RandomForestClassifier:
+    """Unfitted forest over assembled features.
+
+    Node ids are cached per row so that each growing iteration does not ship the whole
+    forest-so-far to the executors; deep trees would otherwise make every iteration
+    slower than the last."""
+    return RandomForestClassifier(featuresCol="features", labelCol=LABEL_INDEX, seed=seed,
+                                  featureSubsetStrategy="sqrt", impurity="gini",
+                                  cacheNodeIds=cache_node_ids, checkpointInterval=10,
+                                  **setting.mllib_params())
+
+
 def build_pipeline(setting: ForestSetting, classes=PRICE_BANDS, seed: int = 42,
                    cache_node_ids: bool = True) -> Pipeline:
     """Unfitted pipeline over raw listing columns plus an integer ``label_index``."""
@@ -113,13 +125,7 @@ def build_pipeline(setting: ForestSetting, classes=PRICE_BANDS, seed: int = 42,
     assembler = VectorAssembler(
         inputCols=[_scaled(c) for c in NUMERIC_FEATURES] + ["city_vector", "home_type_vector"],
         outputCol="features")
-    # Node ids are cached per row so that each growing iteration does not ship the
-    # whole forest-so-far to the executors; deep trees would otherwise make every
-    # iteration slower than the last.
-    forest = RandomForestClassifier(featuresCol="features", labelCol=LABEL_INDEX, seed=seed,
-                                    featureSubsetStrategy="sqrt", impurity="gini",
-                                    cacheNodeIds=cache_node_ids, checkpointInterval=10,
-                                    **setting.mllib_params())
+    forest = build_forest(setting, seed, cache_node_ids)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
     return Pipeline(stages=[SQLTransformer(statement=derive_statement()), PopulationScaler(),
                             indexer, encoder, assembler, forest, decoder])

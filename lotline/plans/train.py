@@ -1,8 +1,8 @@
 """Training job: clean, split, tune by random search, evaluate, save.
 
 Preprocessing is fitted once per fold and its output cached, so each of the
-search's forest fits reads ready feature vectors. Fits for different settings
-and folds are independent Spark jobs, submitted concurrently from a small driver
+search's forest fits reads ready feature vectors. Settings that differ only in the
+number or depth of trees share them. Fits for different groups of settings and folds are independent Spark jobs, submitted concurrently from a small driver
 thread pool; the driver only ever holds statistics, settings and models.
 """
 
@@ -11,17 +11,18 @@ from __future__ import annotations
 import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators import evaluate as ev
 from lotline.operators import profile as pr
 from lotline.operators import sampling as sm
 from lotline.operators.clean import clean_and_engineer, fit_fill_values
-from lotline.plans.model import LABEL_INDEX, RAW_NUMERIC, ForestSetting, build_pipeline, forest_of, slot_names
+from lotline.plans.model import LABEL_INDEX, RAW_NUMERIC, ForestSetting, build_forest, build_pipeline, forest_of, slot_names
 from lotline.schema import KEY, LABEL, PRICE_BANDS
 from lotline.session import shared_dir
 
@@ -42,7 +43,7 @@ DEFAULT_SETTING = ForestSetting()
 
 # Labelled rows that the tuning job learns from: in each search trial, in the
 # cross-validation of the chosen setting, and in its final fit. The time of a forest
-# fit is that of its nodes, and the search alone grows about 19,000 trees. ``forest_fit``
+# fit is that of its nodes, and the search grows thousands of trees. ``forest_fit``
 # uses all rows.
 SEARCH_ROWS, SCORE_ROWS, FIT_ROWS = 60, 120, 400
 
@@ -63,14 +64,13 @@ def _preprocessing(setting: ForestSetting) -> Pipeline:
     return Pipeline(stages=stages[:5])
 
 
-def _forest_and_decoder(setting: ForestSetting):
-    stages = build_pipeline(setting, cache_node_ids=False).getStages()
-    return stages[5], stages[6]
+def _accuracy_of_votes(scored: DataFrame, votes: dict[int, Column]) -> dict[int, float]:
+    """Accuracy of the class with the most votes (ties: the first), for each number of trees."""
+    def hit(v: Column) -> Column:
+        return (F.array_position(v, F.array_max(v)) - 1 == F.col(LABEL_INDEX)).cast("double")
 
-
-def _accuracy(scored: DataFrame) -> float:
-    row = scored.agg(F.avg((F.col("prediction") == F.col(LABEL_INDEX).cast("double")).cast("double"))).first()
-    return float(row[0]) if row[0] is not None else 0.0
+    row = scored.agg(*[F.avg(hit(v)).alias(str(n)) for n, v in votes.items()]).first()
+    return {n: row[str(n)] or 0.0 for n in votes}
 
 
 @dataclass
@@ -100,35 +100,57 @@ def _fold_frames(rows: DataFrame, k: int) -> list[FoldData]:
     return out
 
 
-def _fit_score(fold: FoldData, setting: ForestSetting) -> float:
-    forest, _ = _forest_and_decoder(setting)
-    model = forest.fit(fold.fit_rows)
-    return _accuracy(model.transform(fold.held_out))
-
-
-def fit_cost(setting: ForestSetting) -> float:
-    """Relative cost of fitting a setting: trees, depth, and all rows per tree without bootstrap."""
-    p = setting.mllib_params()
-    return p["numTrees"] * p["maxDepth"] / p["minInstancesPerNode"] * (1.0 if p["bootstrap"] else 1.6)
+def _share_trees(settings) -> list[list[ForestSetting]]:
+    """Settings that differ only in the number of trees and their depth limit, largest groups first."""
+    groups: dict[tuple, list[ForestSetting]] = {}
+    for s in settings:
+        p = s.mllib_params()
+        groups.setdefault((p["minInstancesPerNode"], p["bootstrap"]), []).append(s)
+    return sorted(groups.values(), key=lambda g: -max(s.n_estimators for s in g))
+
+
+def _score_group(fold: FoldData, group: list[ForestSetting]) -> dict[ForestSetting, float]:
+    """Accuracy on one fold of settings that can share trees.
+
+    A forest's trees are independent, so a smaller forest is part of a larger one: blocks
+    of trees are grown once and their votes added up. A depth limit that no tree reaches
+    changes nothing, so only settings with a lower limit than the trees' depth get their own."""
+    depth_of = {s: s.mllib_params()["maxDepth"] for s in group}
+    deepest = max(group, key=depth_of.get)
+    scored, votes, total, grown, reached = fold.held_out, {}, None, 0, 0
+    for n in sorted({s.n_estimators for s in group}):
+        block = replace(deepest, n_estimators=n - grown)
+        forest = build_forest(block, seed=SEED + grown, cache_node_ids=False)
+        model = forest.setRawPredictionCol(f"votes_{n}").setProbabilityCol("").setPredictionCol("").fit(fold.fit_rows)
+        if min(depth_of.values()) < depth_of[deepest]:
+            reached = max(reached, max(tree.depth() for tree in model._java_obj.trees()))
+        scored, more = model.transform(scored), vector_to_array(F.col(f"votes_{n}"))
+        total = more if total is None else F.zip_with(total, more, lambda a, b: a + b)
+        votes[n], grown = total, n
+    accuracy = _accuracy_of_votes(scored, votes)
+    cut = [s for s in group if depth_of[s] < min(reached, depth_of[deepest])]
+    out = {s: accuracy[s.n_estimators] for s in group if s not in cut}
+    return out | (_score_group(fold, cut) if cut else {})
 
 
 def cross_validate(rows: DataFrame, settings, k: int, parallelism: int | None = None) -> dict[ForestSetting, list[float]]:
     """Accuracy of each setting on each of ``k`` folds of ``rows`` (which carry ``fold``).
 
-    Fits run concurrently (``parallelism`` defaults to the session's), costliest first."""
+    Groups of settings run concurrently (``parallelism`` defaults to the session's)."""
     folds = _fold_frames(rows, k)
     if parallelism is None:
         parallelism = rows.sparkSession.sparkContext.defaultParallelism
     try:
-        jobs = sorted(((s, f) for s in settings for f in range(k)), key=lambda j: -fit_cost(j[0]))
+        jobs = [(fold, group) for group in _share_trees(settings) for fold in folds]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scores = list(pool.map(lambda job: _fit_score(folds[job[1]], job[0]), jobs))
+            scores = list(pool.map(lambda job: _score_group(*job), jobs))
     finally:
         for fd in folds:
             fd.release()
-    out: dict[ForestSetting, list[float]] = {s: [0.0] * k for s in settings}
-    for (s, f), acc in zip(jobs, scores):
-        out[s][f] = acc
+    out: dict[ForestSetting, list[float]] = {s: [] for s in settings}
+    for accuracies in scores:
+        for s, accuracy in accuracies.items():
+            out[s].append(accuracy)
     return out
 
 

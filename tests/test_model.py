@@ -140,3 +140,12 @@ def test_fit_is_repeatable_whatever_the_order(spark, prepared):
     pa = {r.uid: r.probability.toArray().tolist() for r in a.transform(test).select("uid", "probability").collect()}
     pb = {r.uid: r.probability.toArray().tolist() for r in b.transform(test).select("uid", "probability").collect()}
     assert pa == pb
+
+
+def test_settings_that_share_trees_score_like_forests_of_their_own(prepared):
+    rows = sm.training_folds(prepared, 2)
+    small, large, shallow = ForestSetting(4, None), ForestSetting(9, 30), ForestSetting(4, 2)
+    shared = tr.cross_validate(rows, [small, large, shallow], 2, parallelism=2)
+    assert shared[small] == tr.cross_validate(rows, [small], 2)[small]
+    assert shared[shallow] == tr.cross_validate(rows, [shallow], 2)[shallow]
+    assert len(shared[large]) == 2
