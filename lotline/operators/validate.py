@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.stats import nan_to_null
-from lotline.schema import REQUIRED_FEATURES
+from lotline.schema import REFERENCE_YEAR, REQUIRED_FEATURES
 from lotline.sources import requests as rq
 from lotline.sources.tables import spread
 
@@ -115,6 +115,22 @@ def split_valid(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("valid")), checked.where(~F.col("valid"))
 
 
+def request_intake(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid requests as typed columns with the derived numbers, and rejected ones with body and error.
+
+    Values of another JSON type than their column's are null; nothing is imputed."""
+    checked = checked_requests(requests)
+    typed = {"city": rq.text("city"), "homeType": rq.text("homeType"), "hasSpa": rq.spa_value()}
+    valid = checked.where(F.col("error").isNull()).select(
+        "request_id", "batch_id", "position", *[typed.get(k, rq.number(k)).alias(k) for k in REQUIRED_FEATURES])
+    valid = valid.withColumns({
+        "property_age": F.lit(REFERENCE_YEAR) - F.col("yearBuilt"),
+        "total_rooms": F.col("numOfBathrooms") + F.col("numOfBedrooms"),
+        "bath_bed_ratio": F.col("numOfBathrooms") / (F.col("numOfBedrooms") + 1),
+        "lot_per_room": F.col("lotSizeSqFt") / (F.col("numOfBathrooms") + F.col("numOfBedrooms") + 1)})
+    return valid, checked.where(F.col("error").isNotNull()).select("request_id", "body", "error")
+
+
 def validation_error_counts(requests: DataFrame) -> DataFrame:
     return validate_rules(requests).groupBy("error").agg(F.count(F.lit(1)).alias("requests"))
 

@@ -13,8 +13,11 @@ _PARSED = r"""
 WITH d AS (SELECT DISTINCT ON (request_id) * FROM score_requests ORDER BY request_id),
 p AS (
   SELECT *, trim(body, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS trimmed FROM d
+), n AS (  -- DuckDB accepts bare NaN and Infinity, which JSON does not have
+  SELECT *, regexp_replace(trimmed, '"([^"\\]|\\.)*"', '', 'g') AS bare FROM p
 ), q AS (
-  SELECT *, CASE WHEN json_valid(trimmed) AND json_type(trimmed) = 'OBJECT' THEN trimmed END AS b FROM p
+  SELECT *, CASE WHEN json_valid(trimmed) AND json_type(trimmed) = 'OBJECT'
+                  AND NOT regexp_matches(bare, '(?i)nan|inf') THEN trimmed END AS b FROM n
 ), t AS (
   SELECT *, """ + _TYPE_OF + r""" FROM q
 ), m AS (
@@ -26,7 +29,7 @@ p AS (
 
 def _num_ok(k, lo, hi, integer=False):
     types = "('BIGINT', 'UBIGINT')" if integer else "('BIGINT', 'UBIGINT', 'DOUBLE')"
-    cond = f"t_{k} IN {types} AND NOT isnan(json_extract(b, '$.{k}')::DOUBLE)"
+    cond = f"t_{k} IN {types}"
     if lo is not None:
         cond += f" AND json_extract(b, '$.{k}')::DOUBLE >= {lo}"
     if hi is not None:
@@ -80,6 +83,6 @@ SELECT feature, json_type, count(*) AS requests FROM long_form GROUP BY feature,
 SPA_FLAG_SQL = _PARSED + r"""
 SELECT request_id,
        CASE WHEN t_hasSpa = 'BOOLEAN' THEN CASE WHEN json_extract(b, '$.hasSpa')::BOOLEAN THEN 1 ELSE 0 END
-            WHEN t_hasSpa IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CASE WHEN NOT isnan(json_extract(b, '$.hasSpa')::DOUBLE) THEN TRY_CAST(trunc(json_extract(b, '$.hasSpa')::DOUBLE) AS INTEGER) END
+            WHEN t_hasSpa IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(trunc(json_extract(b, '$.hasSpa')::DOUBLE) AS INTEGER)
        END AS spa
 FROM t"""

@@ -263,6 +263,15 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return va.validate_rules(_requests(spark, data_dir))
 
 
+def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests as a typed table; it and the rejected requests are written to a run folder."""
+    folder = _run_folder(spark, "request-intake")
+    valid, rejected = va.request_intake(_requests(spark, data_dir))
+    valid.write.parquet(f"{folder}/valid")
+    rejected.write.parquet(f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/valid")
+
+
 def validation_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per validation outcome."""
     return va.validation_error_counts(_requests(spark, data_dir))
@@ -410,10 +419,13 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A description of the saved model: type, classes, load state, path, inputs."""
-    _, attempt = _model(spark, data_dir)
-    model, error = ms.load_model(f"{attempt}/model")
-    return sc.model_info(spark, model, f"{attempt}/model", error)
+    """A description of the saved model: type, classes, load state, path, inputs.
+
+    Where none is saved, that is reported; no model is trained."""
+    home = ms.model_home(spark, data_dir)
+    path = f"{ms.published_attempt(spark, home) or home}/model"
+    model, error = ms.load_model(path)
+    return sc.model_info(spark, model, path, error)
 
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:

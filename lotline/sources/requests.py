@@ -18,12 +18,6 @@ _V = "_body"
 # JSON white space trimmed around a body.
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
-# Python's JSON reader, which request clients commonly use, accepts the bare tokens
-# NaN, Infinity and -Infinity as numbers; strict JSON parsers reject them. Before
-# parsing they are rewritten into numbers: infinities overflow to +-inf, and NaN
-# becomes a sentinel value that ``number`` turns back into NaN.
-NAN_SENTINEL = 1.2345678912345678e308
-
 
 def _t(key: str) -> str:
     return f"_type_{key}"
@@ -65,29 +59,20 @@ def single_object(text: Column) -> Column:
 def parse_bodies(df: DataFrame, body_col: str = "body", keys=REQUIRED_FEATURES) -> DataFrame:
     """Adds ``body_ok`` and, per key, its JSON type (null when absent).
 
-    A body counts only if, trimmed of outer white space, it is one JSON object;
-    otherwise every key is absent."""
-    trimmed = F.btrim(F.col(body_col), F.lit(_WHITE_SPACE))
-    if_non_finite = F.when(trimmed.contains("NaN") | trimmed.contains("Infinity"),
-                           single_object(_finite_tokens(trimmed)))
-    staged = df.withColumn(_V, F.coalesce(single_object(trimmed), if_non_finite))
+    A body counts only if, trimmed of outer white space, it is one JSON object (one with
+    a bare NaN or Infinity isn't JSON); otherwise every key is absent."""
+    staged = df.withColumn(_V, single_object(F.btrim(F.col(body_col), F.lit(_WHITE_SPACE))))
     staged = staged.withColumn("body_ok", F.col(_V).isNotNull())
     return staged.withColumns({_t(k): json_type(_value(k)) for k in keys})
 
 
-def _finite_tokens(body: Column) -> Column:
-    nan = F.regexp_replace(body, r"([:\[,]\s*)-?NaN(\s*[,\]}])", f"$1{NAN_SENTINEL!r}$2")
-    return F.regexp_replace(nan, r"([:\[,]\s*)(-?)Infinity(\s*[,\]}])", "$1$21e999$3")
-
-
 def is_number(key: str) -> Column:
     return F.col(_t(key)).isin("integer", "decimal")
 
 
 def number(key: str) -> Column:
-    """The key's value as a double when it is a JSON number (NaN included), else null."""
-    x = F.try_variant_get(F.col(_V), f"$.{key}", "double")
-    return F.when(is_number(key), F.when(x == F.lit(NAN_SENTINEL), F.lit(float("nan"))).otherwise(x))
+    """The key's value as a double when it is a JSON number, else null."""
+    return F.when(is_number(key), F.try_variant_get(F.col(_V), f"$.{key}", "double"))
 
 
 def text(key: str) -> Column:

@@ -67,7 +67,9 @@ def test_rules_in_order(spark):
         (_with(numOfBedrooms=-1), "Invalid numOfBedrooms: must be non-negative"),
         (_with(numOfBathrooms=-1), "Invalid numOfBathrooms: must be non-negative"),
         (_with(lotSizeSqFt=-1), "Invalid lotSizeSqFt: must be non-negative"),
-        (_with(lotSizeSqFt=float("nan")), "Invalid lotSizeSqFt: must be non-negative"),
+        (_with(lotSizeSqFt=float("nan")), "Missing required features: " + str(REQUIRED_FEATURES)),
+        (_with(latitude=float("inf")), "Missing required features: " + str(REQUIRED_FEATURES)),
+        (_with(city="NaN"), None),
         (_with(avgSchoolRating=10.5), "Invalid avgSchoolRating: must be between 0 and 10"),
         (_with(garageSpaces=-1), None),
         (_with(latitude=True), lat),
@@ -111,3 +113,26 @@ def test_replays_count_once(spark):
     df = _requests(spark, [EXAMPLE, EXAMPLE])
     dup = df.unionByName(df.where("request_id = 0"))
     assert va.validate_rules(dup).count() == 2
+
+
+def test_intake_types_valid_requests_and_keeps_rejected_bodies(spark):
+    import json
+
+    reordered = json.dumps(dict(reversed(json.loads(_with(garageSpaces="2", hasSpa=True)).items())), indent=2)
+    bodies = [_with(numOfBathrooms=2.5, numOfBedrooms=4, lotSizeSqFt=750, yearBuilt=1974), reordered,
+              _with(latitude=float("nan")), None]
+    valid, rejected = va.request_intake(_requests(spark, bodies))
+    good = {r.request_id: r for r in valid.collect()}
+    assert set(good) == {0, 1}
+    assert (good[0].property_age, good[0].total_rooms, good[0].bath_bed_ratio, good[0].lot_per_room) == (50, 6.5, 0.5, 100)
+    assert (good[1].garageSpaces, good[1].hasSpa, good[1].city) == (None, 1, json.loads(EXAMPLE)["city"])
+    assert {r.request_id: r.body for r in rejected.collect()} == {2: bodies[2], 3: None}
+
+
+def test_intake_writes_both_tables(spark, odd):
+    valid = q.request_intake(spark, odd)
+    folder = valid.inputFiles()[0].rsplit("/valid/", 1)[0]
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    ids = valid.select("request_id").union(rejected.select("request_id"))
+    assert ids.count() == ids.distinct().count() == q._requests(spark, odd).select("request_id").distinct().count()
+    assert rejected.where("error is null").count() == 0
