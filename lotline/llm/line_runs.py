@@ -1,11 +1,11 @@
 """Runs of lines that repeat across documents, found with a suffix array over lines.
 
-Lines are symbols, documents are strings of them. Suffixes are sorted by prefix
-doubling: their rank by the first n lines and that of the suffix n lines further give
-the rank by the first 2n. All ranks of a round are made at once, by sorting the
-distinct pairs across the cluster. Suffixes with equal ranks are an interval of the
-suffix array whose longest common prefix has at least that many lines. Suffixes that
-share no prefix with any other leave after each round, so rounds get small quickly.
+Lines are symbols, documents are strings of them. Suffixes are sorted by ever longer
+prefixes: the rank of one by its first n lines and that of the next suffix give its rank
+by n + 1 lines. All ranks of a round are made at once, by sorting the distinct pairs
+across the cluster. Suffixes with equal ranks are an interval of the suffix array whose
+longest common prefix has at least that many lines. Suffixes that share no prefix with
+any other leave after each round, so rounds get small quickly.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lotline.llm.storage import saved
 
 MIN_LINES = 3
+#: Runs of fewer lines count as well if they have so many words.
+MIN_WORDS = 50
 
 
 def _lines(text: Column) -> Column:
@@ -29,27 +31,48 @@ def _intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
                  .select(*keys, F.monotonically_increasing_id().alias("new_rank"), "first"), "ranks")
 
 
+def _least_lines(words: Column, at: Column, min_lines: int) -> Column:
+    """Lines that a run from line ``at`` on needs to count, given the number of words of each line."""
+    least, total = [], F.lit(0)
+    for n in range(1, min_lines):
+        total = total + F.get(words, at + (n - 1))
+        least.append(F.when((total >= MIN_WORDS) | ((at == 0) & (F.size(words) == n)), n))
+    return F.coalesce(*least, F.lit(min_lines))
+
+
 def repeated_runs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
-    """Places where ``min_lines`` lines start that also start earlier: (id, at, first).
+    """Places where a run of lines starts that also starts earlier: (id, at, run_lines, first).
 
-    ``at`` counts the document's lines that aren't blank, from 0; ``first`` is the
-    earliest place (id, at) of the same lines.
+    Runs have ``min_lines`` lines, or fewer if they have MIN_WORDS words or are the whole
+    document. ``at`` counts the document's lines that aren't blank, from 0; ``first`` is
+    the earliest place (id, at) of the same lines.
     """
-    hashes = F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x)))
-    suffixes = df.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.posexplode(hashes).alias("at", "rank"))
-    ranks = _intervals(suffixes, ["rank"])
-    suffixes = suffixes.join(ranks, "rank").select("id", "at", F.col("new_rank").alias("rank"), "first")
-    lines = 1
-    while lines < min_lines:
-        further = min(lines, min_lines - lines)
-        pairs = saved(suffixes.select("id", "at", "rank").join(
-            suffixes.select("id", (F.col("at") - further).alias("at"), F.col("rank").alias("next_rank")), ["id", "at"]),
-            "suffixes")
-        ranks = _intervals(pairs, ["rank", "next_rank"])
-        suffixes = pairs.join(ranks, ["rank", "next_rank"]).select("id", "at", F.col("new_rank").alias("rank"), "first")
-        lines += further
-    return suffixes.filter(F.struct("id", "at") != F.col("first")).select("id", "at", "first")
+    filled = F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != "")
+    texts = df.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), filled.alias("lines")).select(
+        "id", "lines", F.transform("lines", lambda x: F.regexp_count(x, F.lit("\\S+"))).alias("words"))
+    suffixes = texts.select("id", F.posexplode(F.transform("lines", lambda x, i: F.struct(
+        F.xxhash64(F.trim(x)).alias("rank"), _least_lines(F.col("words"), i, min_lines).alias("least")))).alias("at", "line")
+    ).select("id", "at", "line.rank", "line.least")
+
+    def later(places: DataFrame, n: int) -> DataFrame:
+        return places.filter((F.col("least") <= n) & (F.struct("id", "at") != F.col("first"))).select(
+            "id", "at", F.lit(n).alias("run_lines"), "first")
+
+    def ranked(places: DataFrame, keys: list[str]) -> DataFrame:
+        return places.join(_intervals(places, keys), keys).select(
+            "id", "at", "least", F.col("new_rank").alias("rank"), "first")
+
+    suffixes, short = ranked(suffixes, ["rank"]), []
+    for n in range(1, min_lines):
+        following = suffixes.select("id", (F.col("at") - 1).alias("at"), F.col("rank").alias("next_rank"))
+        pairs = saved(suffixes.withColumn("first", F.when(F.col("least") <= n, F.col("first")))
+                      .join(following, ["id", "at"], "left"), "suffixes")
+        short.append(later(pairs, n))
+        suffixes = ranked(pairs.filter("next_rank is not null").drop("first"), ["rank", "next_rank"])
+    runs = later(suffixes, min_lines)
+    for shorter in short:
+        runs = runs.unionByName(shorter)
+    return runs
 
 
 def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -57,7 +80,8 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
     """``df`` with later copies of line runs deleted, and columns n_lines and n_removed.
 
     A run is a stretch of at least ``min_lines`` lines that also stands earlier: in a
-    document with a smaller id, or before in the same one. Its first occurrence stays.
+    document with a smaller id, or before in the same one. Fewer lines are a run if they
+    have at least MIN_WORDS words or are the whole document. Its first occurrence stays.
     Lines are compared without white space around them. Blank lines belong to no run
     and stay; a document that keeps no other line becomes empty. n_lines counts the
     lines that aren't blank.
@@ -66,9 +90,9 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
     an id and a text count as one document. All other columns are kept.
     """
     runs = repeated_runs(df, id_col, text_col, min_lines).groupBy("id").agg(
-        F.sort_array(F.collect_set("at")).alias("_starts"))
+        F.collect_set(F.struct("at", "run_lines")).alias("_runs"))
     removed = runs.select(F.col("id").alias("_id"), F.array_distinct(F.flatten(F.transform(
-        "_starts", lambda i: F.sequence(i, i + (min_lines - 1))))).alias("_removed"))
+        "_runs", lambda r: F.sequence(r["at"], r["at"] + r["run_lines"] - 1)))).alias("_removed"))
 
     def kept(lines: Column) -> Column:
         """Text of the lines that stay; blank ones have no number."""

@@ -67,18 +67,23 @@ def test_repeated_passages_match_a_scan(spark):
 @pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
 def test_repeated_lines_match_a_scan(spark, min_lines):
     run = [f"line {w}" for w in prose(3, 6)]
+    long, halves = " ".join(prose(4, 50)), [" ".join(prose(i, 25)) for i in (5, 6)]
     rows = [(1, "\n".join(run)), (2, "\n".join(["start", *run[:3], "", *run[3:], "end"])), (3, "\n".join(run[2:5])),
-            (4, "again\nagain\nagain\nagain\nagain\nagain"), (5, ""), (6, None), (7, "\n\n"), (8, "end"), (None, run[0])]
+            (4, "again\nagain\nagain\nagain\nagain\nagain"), (5, ""), (6, None), (7, "\n\n"), (8, "end"),
+            (10, "\n".join(["a", long, "b", *halves, "c"])), (11, "\n".join(["d", *halves, "e", long, "f"])),
+            (12, "\n".join(["g", halves[0], "h"])), (13, "two\nlines"), (14, "two\n\nlines"), (None, run[0])]
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in remove_repeated_lines(frame(spark, rows), min_lines=min_lines).collect()}
     seen, want = Counter(), {None: (run[0], 1, 0)}
     for i, text in rows[:-1]:
         lines = (text or "").split("\n")
         filled = [k for k, x in enumerate(lines) if x.strip(" ")]
         gone = set()
-        for k in range(len(filled) - min_lines + 1):
-            window = tuple(lines[x] for x in filled[k:k + min_lines])
-            gone.update(filled[k:k + min_lines] if seen[window] else ())
-            seen[window] += 1
+        for n in range(1, min_lines + 1):
+            for k in range(len(filled) - n + 1):
+                window = tuple(lines[x] for x in filled[k:k + n])
+                counts = n == min_lines or n == len(filled) or len(" ".join(window).split()) >= 50
+                gone.update(filled[k:k + n] if counts and seen[window] else ())
+                seen[window] += 1
         left = "\n".join(x for k, x in enumerate(lines) if k not in gone)
         want[i] = (None if text is None else "" if gone and len(gone) == len(filled) else left, len(filled), len(gone))
     assert got == want
