@@ -42,9 +42,10 @@ SEED = 42
 DEFAULT_SETTING = ForestSetting()
 
 # Labelled rows that the tuning job learns from: in each search trial, in the
-# cross-validation of the chosen setting, and in its final fit. The time of a forest
-# fit is that of its nodes, and the search grows thousands of trees. ``forest_fit``
-# uses all rows.
+# cross-validation of the chosen setting (both without those of the held-out fold), and
+# in its final fit. The time of a forest fit is that of its nodes, and the search grows
+# thousands of trees. Accuracies are those of all training rows, each in its held-out
+# fold. ``forest_fit`` uses all rows.
 SEARCH_ROWS, SCORE_ROWS, FIT_ROWS = 60, 120, 400
 
 
@@ -83,20 +84,21 @@ class FoldData:
         self.held_out.unpersist()
 
 
-def _fold_frames(rows: DataFrame, k: int) -> list[FoldData]:
+def _fold_frames(rows: DataFrame, k: int, fit_rows: int | None = None) -> list[FoldData]:
     """Per fold: preprocessing fitted on the other folds, both sides transformed and cached.
 
-    The frames keep their natural partitioning: many fits run at once, so
-    splitting small frames further would only add tasks."""
+    The fitting side comes from a sample of about ``fit_rows`` of all rows, if given; the
+    held-out side is always the whole fold, in its natural partitioning."""
+    sample = rows if fit_rows is None else bounded_training_rows(rows, fit_rows)
     out = []
     for f in range(k):
-        fit_part = rows.where(F.col("fold") != f)
+        fit_part = sample.where(F.col("fold") != f)
         held = rows.where(F.col("fold") == f)
         prep = _preprocessing(DEFAULT_SETTING).fit(fit_part)
         cols = ["features", LABEL_INDEX]
         ordered = stable_order(fit_part).coalesce(1)
         out.append(FoldData(prep.transform(ordered).select(*cols).cache(),
-                            prep.transform(held).select(*cols).coalesce(1).cache()))
+                            prep.transform(held).select(*cols).cache()))
     return out
 
 
@@ -133,11 +135,13 @@ def _score_group(fold: FoldData, group: list[ForestSetting]) -> dict[ForestSetti
     return out | (_score_group(fold, cut) if cut else {})
 
 
-def cross_validate(rows: DataFrame, settings, k: int, parallelism: int | None = None) -> dict[ForestSetting, list[float]]:
-    """Accuracy of each setting on each of ``k`` folds of ``rows`` (which carry ``fold``).
+def cross_validate(rows: DataFrame, settings, k: int, parallelism: int | None = None,
+                   fit_rows: int | None = None) -> dict[ForestSetting, list[float]]:
+    """Accuracy of each setting on each whole one of ``k`` folds of ``rows`` (which carry ``fold``).
 
+    ``fit_rows`` bounds the rows that forests learn from, not those they are scored on.
     Groups of settings run concurrently (``parallelism`` defaults to the session's)."""
-    folds = _fold_frames(rows, k)
+    folds = _fold_frames(rows, k, fit_rows)
     if parallelism is None:
         parallelism = rows.sparkSession.sparkContext.defaultParallelism
     try:
@@ -253,24 +257,22 @@ def train_price_model(spark: SparkSession, listings: DataFrame, settings=None,
     missing_before = pr.missing_total(listings)
     split = prepare_training_rows(listings)
     missing_after = pr.missing_total(split.drop("split", "_class_rank", "_test_quota", LABEL_INDEX))
-    bounded = lambda n: bounded_training_rows(split, n)
     test = split.where(F.col("split") == "test")
     n_labelled, n_test = split.count(), test.count()
 
     settings = settings if settings is not None else draw_settings()
-    search_rows = sm.training_folds(bounded(SEARCH_ROWS), search_folds)
-    trials = search_trials(cross_validate(search_rows, settings, search_folds, parallelism), settings)
+    search_scores = cross_validate(sm.training_folds(split, search_folds), settings, search_folds, parallelism, SEARCH_ROWS)
+    trials = search_trials(search_scores, settings)
     best = best_setting(trials)
 
-    model = fit_model(bounded(FIT_ROWS).where(F.col("split") == "train"), best, cache_node_ids=False)
+    model = fit_model(bounded_training_rows(split, FIT_ROWS).where(F.col("split") == "train"), best, cache_node_ids=False)
     holdout = holdout_predictions(model, test).cache()
     report = ev.class_report(holdout)
     weighted = {r.average: r for r in ev.report_averages(report).collect()}["weighted"]
     hold = holdout.agg(F.avg(F.col("correct").cast("double")).alias("acc"),
                        F.avg("confidence").alias("conf")).first()
 
-    score_rows = sm.training_folds(bounded(SCORE_ROWS), score_folds)
-    cv = cross_validate(score_rows, [best], score_folds, parallelism)[best]
+    cv = cross_validate(sm.training_folds(split, score_folds), [best], score_folds, parallelism, SCORE_ROWS)[best]
     cv_mean, cv_std = _mean_std(cv)
 
     names = slot_names(model)

@@ -114,6 +114,14 @@ def test_search_machinery(prepared):
     assert max(t["mean_accuracy"] for t in trials) == [t for t in trials if t["setting"] == best][0]["mean_accuracy"]
 
 
+def test_every_training_row_is_scored_in_its_fold(spark, tiny, monkeypatch):
+    scored, accuracy = [], tr._accuracy_of_votes
+    monkeypatch.setattr(tr, "_accuracy_of_votes", lambda rows, votes: scored.append(rows.count()) or accuracy(rows, votes))
+    result = tr.train_price_model(spark, q._listings(spark, tiny), [ForestSetting(2, 2)], search_folds=2, score_folds=3)
+    n = result.summary["n_train"]
+    assert n > tr.SCORE_ROWS and sum(scored[:2]) == n and sum(scored[2:]) == n and len(scored) == 5
+
+
 def test_drawn_settings_distinct_and_in_grid():
     drawn = tr.draw_settings()
     grid = set(tr.grid_settings())
