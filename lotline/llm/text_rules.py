@@ -1,6 +1,6 @@
 """Quality rules on words: counts that must stay in bounds, and distributions that must look like the language's.
 
-A text's characters and common words are counted in classes. Texts whose shares are
+A text's characters and words are counted in classes. Texts whose shares are
 too far from those of all texts in their language, by Jensen-Shannon distance, are
 dropped. Everything is one projection over the texts and a join with one small row
 for each language.
@@ -28,9 +28,12 @@ COMMON_WORDS = {
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im", "dem"],
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no"],
 }
-#: A distribution is judged from so many characters, or words that are common ones of the language.
-MIN_CHARACTERS, MIN_COMMON = 100, 20
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.6
+#: A distribution is judged from so many characters, or words.
+MIN_CHARACTERS, MIN_JUDGED_WORDS = 100, 50
+#: Clean English, French, German and Spanish texts stay below these. Their word distance is
+#: mostly chance, which shrinks with the root of the number of words: the limit is the larger
+#: of MAX_WORD_DISTANCE and WORD_CHANCE / sqrt(words).
+MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE, WORD_CHANCE = 0.3, 0.22, 2.75
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -64,7 +67,8 @@ def _counts(values: Column, of: Column) -> Column:
 
 def word_statistics(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
     """Counts of every text: id_col, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    and the class counts ``characters`` and ``common`` (null without word list for the language)."""
+    and the class counts ``characters`` and ``common``: each common word of the language and
+    all other words (null without word list for the language)."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     words = F.filter(F.split(text, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
     language = F.col(language_col).cast("string")
@@ -77,7 +81,8 @@ def word_statistics(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         lower = F.transform(w, lambda x: F.lower(F.rtrim(x, F.lit(".,;:!?"))))
         return F.struct(
             F.size(w).alias("n_words"), F.array_join(w, "").alias("joined"), _repeated_words(w).alias("n_repeat_words"),
-            _let(F.filter(lower, lambda x: x.isin(every)), lambda x: _counts(x, lists)).alias("common"))
+            _let(_let(F.filter(lower, lambda x: x.isin(every)), lambda x: _counts(x, lists)), lambda c: F.concat(
+                c, F.array(F.size(w) - _total(c)))).alias("common"))
 
     def of_characters(joined: Column) -> Column:
         counts = F.array(*[F.length(F.regexp_replace(joined, other, "")).cast("double") for other in CHARACTER_CLASSES])
@@ -118,7 +123,7 @@ def judge_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     Returns the counts of ``word_statistics``, base_failed (fewer than 10 words, or more
     than 20% of them in repeated runs of five), character_distance and word_distance
     from the texts of the same language, and kept. A distance only counts for texts long
-    enough to judge (MIN_CHARACTERS, MIN_COMMON); else it can't drop a text.
+    enough to judge (MIN_CHARACTERS, MIN_JUDGED_WORDS); else it can't drop a text.
 
     Null texts have no words and fail. Texts without a language are compared with each
     other, and have no word distance. Each row is judged by itself, whatever its id;
@@ -128,15 +133,15 @@ def judge_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     sums = lambda c, n: F.array(*[F.coalesce(F.sum(F.get(c, i)), F.lit(0.0)) for i in range(n)])
     references = counted.groupBy("language").agg(
         sums("characters", len(CHARACTER_CLASSES) + 1).alias("all_characters"),
-        sums("common", len(COMMON_WORDS["en"])).alias("all_common"))
-    n_common = _total(F.col("common"))
+        sums("common", len(COMMON_WORDS["en"]) + 1).alias("all_common"))
     judged = counted.join(references.withColumnRenamed("language", "_language"),
                           F.col("language").eqNullSafe(F.col("_language")), "left").select(
         *[c for c in counted.columns if c not in ("language", "characters", "common")],
         ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).alias("base_failed"),
         F.when(F.col("word_chars") >= MIN_CHARACTERS, jensen_shannon(F.col("characters"), F.col("all_characters")))
         .alias("character_distance"),
-        F.when(n_common >= MIN_COMMON, jensen_shannon(F.col("common"), F.col("all_common"))).alias("word_distance"))
+        F.when(F.col("n_words") >= MIN_JUDGED_WORDS, jensen_shannon(F.col("common"), F.col("all_common"))).alias("word_distance"))
+    word_distance = F.coalesce("word_distance", F.lit(0.0))
     return judged.withColumn("kept", ~F.col("base_failed") & (
         F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE))
+        (word_distance <= MAX_WORD_DISTANCE) | (word_distance * F.sqrt("n_words") <= WORD_CHANCE)))

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from lotline.llm.language import UNKNOWN, fit_language_model, identify_language
 from lotline.llm.quality import document_statistics, fit_quality_model, score_quality
-from lotline.llm.text_rules import judge_texts
+from lotline.llm.text_rules import COMMON_WORDS, judge_texts
 from tests.llm.rows import documents, frame, prose
 
 
@@ -57,3 +59,12 @@ def test_rules_count_like_a_scan(spark):
         assert got[i].base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
         assert not (got[i].base_failed and got[i].kept)
     assert not got[72].kept and got[20].kept
+
+
+@pytest.mark.parametrize("language", COMMON_WORDS)
+def test_long_texts_without_common_words_are_dropped(spark, language):
+    common = COMMON_WORDS[language]
+    rows = [(i, " ".join(w for k, x in enumerate(prose(i, 60)) for w in (x, common[(i + k) % 15])), language) for i in range(20)]
+    rows += [(90, " ".join(prose(90, 200)), language), (91, " ".join(prose(91, 20)), language)]
+    got = {r.doc_id: r.kept for r in judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i != 90 for i, _, _ in rows}
