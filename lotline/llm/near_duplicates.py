@@ -71,7 +71,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for j in range(BAND_HASHES):
                 band_keys = mix(band_keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, j])
             lists = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
-            marks = (least >> np.uint32(24)).astype(np.uint8)
+            marks = (least & np.uint32(255)).astype(np.uint8)  # the high bits of a minimum are mostly 0
             yield pa.record_batch({
                 "id": batch.column(0)[a:b],
                 "n_shingles": pa.array(sizes.astype(np.int64)),

@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from lotline.llm.line_runs import remove_repeated_lines
-from lotline.llm.near_duplicates import least_matches, near_duplicates
+from lotline.llm.near_duplicates import _fingerprints, least_matches, near_duplicates
 from lotline.llm.repeated_passages import remove_repeated_passages
 from tests.llm.rows import documents, frame, prose
 
@@ -87,3 +88,10 @@ def test_repeated_lines_match_a_scan(spark, min_lines):
         left = "\n".join(x for k, x in enumerate(lines) if k not in gone)
         want[i] = (None if text is None else "" if gone and len(gone) == len(filled) else left, len(filled), len(gone))
     assert got == want
+
+
+def test_signatures_of_unrelated_long_texts_differ():
+    texts = pa.array([" ".join(prose(i, 3000)) for i in (1, 2)])
+    batch = next(_fingerprints(iter([pa.record_batch({"id": pa.array([1, 2]), "text": texts})])))
+    a, b = batch.column("signature").to_pylist()
+    assert sum(x == y for x, y in zip(a, b, strict=True)) < 10
