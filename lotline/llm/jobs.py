@@ -1,7 +1,7 @@
 """Training-data jobs over a folder of Parquet tables, each a function of (spark, data_dir).
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm import (
+    collocations,
     contamination,
     language,
     licenses,
@@ -21,6 +22,7 @@ from lotline.llm import (
     quality,
     repeated_passages,
     text_rules,
+    vector_search,
     warc_bundles,
 )
 from lotline.llm.storage import fresh_folder, saved
@@ -98,3 +100,14 @@ def default_tokenizer() -> str:
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most similar embeddings for every twentieth one, by exact inner product."""
+    return vector_search.top_inner_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest word collocations of each language."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))
