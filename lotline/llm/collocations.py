@@ -28,6 +28,8 @@ LONGEST = 5
 MIN_COUNT = 100
 #: Bits (as a power of two) of the filter of frequent word pairs. A full filter only costs work.
 PAIR_BITS = 27
+#: Bytes of text that a task reads at a time; each word of them takes some 100 bytes of memory.
+READ_BYTES = 2 << 20
 
 _WORD = byte_table(b" \t", lower=False)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +45,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndar
     """For some texts (lang, text) at a time: the distinct words of each language (lang, word, key),
     then for each occurrence the row of its word, the word's key, and whether the next one is in the same piece."""
     for batch in batches:
-        for a, b in text_slices(batch.column(1)):
+        for a, b in text_slices(batch.column(1), READ_BYTES):
             pieces = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(batch.column(1)[a:b], "")), "[.,;:!?\n-\r]")
             words = pc.split_pattern_regex(pieces.flatten(), "[ \t]+")
             word, piece = words.flatten(), pc.list_parent_indices(words)
