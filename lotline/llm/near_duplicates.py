@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.llm.bitmaps import broadcast_bitmap, in_bitmap
 from lotline.llm.components import connected_components
 from lotline.llm.hashed_words import SPACED_LOWER, hash_words, mix, text_slices, windows, within_text
 from lotline.llm.storage import saved
@@ -28,6 +29,8 @@ BANDS, BAND_HASHES = 32, 4
 BATCH = 16
 #: A pair is dropped when its chance of reaching the threshold is below this.
 MISS = 1e-5
+#: Bits (as a power of two) of the filter that finds the texts to compare.
+ID_BITS = 27
 
 _SEEDS = np.random.default_rng(8).integers(1, 1 << 32, (BANDS * BAND_HASHES, 2), dtype=np.uint32) | np.uint32(1)
 
@@ -81,6 +84,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     pa.binary(), b - a,
                     [None, pa.py_buffer(np.concatenate([[0], np.cumsum(np.where(sizes > 0, len(_SEEDS), 0))]).astype(np.int32)),
                      pa.py_buffer(marks.tobytes())]),
+                "band_marks": pa.array([x.tobytes() for x in np.split(
+                    band_keys.astype(np.uint32).reshape(-1), lists[1:-1])], pa.binary()),
             })
 
 
@@ -118,6 +123,13 @@ def _marks(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, len(_SEEDS))
 
 
+def _first_meeting(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether a cell's band is the first one that the documents of each pair share, so that it is judged once."""
+    here = rows.column(6).to_numpy().astype(np.uint32)[a]
+    marks = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint32).reshape(-1, BANDS)
+    return np.where(marks[a] == marks[b], marks[a], here[:, None]).min(axis=1) == here
+
+
 def _promising(posterior: _Posterior) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +162,7 @@ def _by_cell(work: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[p
 def _cell_pairs(rows: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a cell that aren't connected yet and have sizes close enough.
 
-    Columns: cell, side, id, n_shingles, component, and one more. Sides 0 and 1 are two
+    Columns: cell, side, id, n_shingles, component, and more. Sides 0 and 1 are two
     blocks of one band's documents, to be compared with each other; side 2 is a block to
     be compared with itself.
     """
@@ -169,6 +181,7 @@ def _open_questions(posterior: _Posterior, threshold: float) -> Callable[[pa.Tab
     def work(rows: pa.Table) -> pa.RecordBatch:
         a, b = _cell_pairs(rows, threshold)
         kept = posterior.survivors(_marks(rows.column(5)), a, b) if len(a) else a
+        kept = kept[_first_meeting(rows, a[kept], b[kept])] if len(kept) else kept
         chosen = np.unique(np.concatenate([a[kept], b[kept]]))
         return rows.select(range(5)).take(pa.array(chosen)).combine_chunks().to_batches()[0] if len(chosen) else (
             pa.RecordBatch.from_pylist([], rows.select(range(5)).schema))
@@ -227,10 +240,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"id": batch.column(0)[a:b], "members": pa.array([x.tobytes() for x in parts], pa.binary())})
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents named in ``ids`` (id), and a few others, without a shuffle of all texts."""
+    wanted = broadcast_bitmap(ids.select(F.xxhash64("id")), ID_BITS)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select([0, 1]).filter(pa.array(in_bitmap(wanted.value, batch.column(2).to_numpy().view(np.uint64))))
+
+    return docs.filter("id is not null").select("id", "text", F.xxhash64("id")).mapInArrow(choose, "id long, text string")
+
+
 def _linked(near: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (src, dst) of ``near`` whose full shingle sets reach the threshold."""
     wanted = near.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    texts = saved(docs.join(wanted, "id", "left_semi"), "texts")
+    texts = saved(_texts_of(docs, wanted).join(wanted, "id", "left_semi"), "texts")
     return saved(
         near.join(texts.toDF("src", "a"), "src").join(texts.toDF("dst", "b"), "dst")
         .select("src", "dst", "a", "b").mapInArrow(_similar(threshold), "src long, dst long"), "links")
@@ -249,7 +273,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     1. In each band, every document is compared with the band's first one. That alone
        connects most groups, with as many pairs as documents.
     2. Bands whose documents are still in different components are compared within
-       themselves, in cells of at most two blocks of about ``block`` documents, and
+       themselves, in cells of at most two blocks of about ``block`` documents. A pair is
+       judged in one band only, however many it shares, and
        only links between different components come out. Many versions of one text
        that are a little less similar than the threshold cost arithmetic there, but no
        row for each pair.
@@ -264,7 +289,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = saved(docs.mapInArrow(_fingerprints, "id long, n_shingles long, set_key long, bands array<long>, "
-                                                  "signature binary"), "prints")
+                                                  "signature binary, band_marks binary"), "prints")
     usable = prints.filter("n_shingles > 0 and id is not null")
     classes = saved(usable.groupBy("set_key", "n_shingles").agg(F.min("id").alias("first")), "classes")
     firsts = saved(usable.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
@@ -291,15 +316,14 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     blocks = F.ceil(F.col("members") / block).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
     cells = placed.withColumn("mine", mine).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(signatures, "id").select(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(firsts.select("id", "signature", "band_marks"), "id").select(
         F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"),
         F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side"),
-        "id", "n_shingles", "component", "signature")
+        "id", "n_shingles", "component", "signature", "band", "band_marks")
     in_cells = lambda rows: rows.repartition("cell").sortWithinPartitions("cell")
     unclear = saved(in_cells(cells).mapInArrow(_by_cell(_open_questions(posterior, threshold)),
                                                "cell long, side int, id long, n_shingles long, component long"), "unclear")
-    sets = saved(docs.join(unclear.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
-                 .mapInArrow(_sets, "id long, members binary"), "sets")
+    sets = saved(_texts_of(docs, unclear.select("id")).mapInArrow(_sets, "id long, members binary").dropDuplicates(["id"]), "sets")
     more = saved(in_cells(unclear.join(sets, "id").select(*unclear.columns, "members"))
                  .mapInArrow(_by_cell(_cell_links(threshold)), "src long, dst long").distinct(), "links")
     component = saved(connected_components(links.union(more)), "components")
