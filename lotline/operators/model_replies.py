@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.sources.requests import json_type, single_object
+from lotline.sources.tables import spread
+
 PROMPT_CHARS = 1000
 SCORE_KEYS = ["sentiment", "luxury_score", "appeal"]
 OUTPUT_COLUMNS = {"sentiment": "llm_sentiment", "luxury_score": "llm_luxury_score", "appeal": "llm_appeal"}
@@ -67,24 +70,32 @@ def score_descriptions(listings: DataFrame, scorer: Scorer) -> DataFrame:
     return prompts(listings).distinct().mapInPandas(_score_batches(scorer), "uid long, reply string")
 
 
+def _judged(replies: DataFrame) -> DataFrame:
+    """One row per distinct uid (copies are identical) with its object ``_v`` and the reason why it has no scores."""
+    distinct = spread(replies.dropDuplicates(["uid"]))
+    text = F.btrim(F.col("reply"), F.lit(" \t\n\r\f\u000b"))
+    staged = distinct.withColumn("_v", single_object(text))
+    numbers = F.lit(True)
+    for k in SCORE_KEYS:
+        kind = json_type(F.variant_get(F.col("_v"), f"$.{k}", "variant"))
+        numbers = numbers & (kind.isNull() | kind.isin("integer", "decimal"))
+    return staged.withColumn("reason", F.when(F.coalesce(text, F.lit("")) == "", "no reply")
+                             .when(F.col("_v").isNull(), "not a JSON object").when(~numbers, "score is not a number"))
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """``uid`` and the three scores, one row per distinct uid (copies are identical).
 
     A good reply is, trimmed, exactly one JSON object whose score keys, where
     present, hold numbers; an absent key gives 0. Anything else gives three nulls."""
-    from lotline.sources.requests import json_type, single_object
-    from lotline.sources.tables import spread
-
-    distinct = spread(replies.dropDuplicates(["uid"]))
-    text = F.btrim(F.col("reply"), F.lit(" \t\n\r\f\u000b"))
-    staged = distinct.withColumn("_v", single_object(text))
-    types = {k: json_type(F.variant_get(F.col("_v"), f"$.{k}", "variant")) for k in SCORE_KEYS}
-    good = F.col("_v").isNotNull()
-    for k in SCORE_KEYS:
-        good = good & (types[k].isNull() | types[k].isin("integer", "decimal"))
-    cols = [F.when(good, F.coalesce(F.try_variant_get(F.col("_v"), f"$.{k}", "double"), F.lit(0.0)))
+    cols = [F.when(F.col("reason").isNull(), F.coalesce(F.try_variant_get(F.col("_v"), f"$.{k}", "double"), F.lit(0.0)))
             .alias(OUTPUT_COLUMNS[k]) for k in SCORE_KEYS]
-    return staged.select("uid", *cols)
+    return _judged(replies).select("uid", *cols)
+
+
+def reply_failures(replies: DataFrame) -> DataFrame:
+    """Replies without scores: ``uid``, ``reason`` and the stored text."""
+    return _judged(replies).where(F.col("reason").isNotNull()).select("uid", "reason", "reply")
 
 
 def enrich(listings: DataFrame, scorer: Scorer, replies_path: str) -> DataFrame:

@@ -151,6 +151,24 @@ def correlations(attached: DataFrame, features=FEATURES, with_pairs: bool = Fals
     return out.select(*cols).orderBy(F.desc("correlation"), "feature")
 
 
+def word_correlations(listings: DataFrame, resources) -> DataFrame:
+    """How the presence of each word goes with the price band: (word, listings, mean_price, correlation).
+
+    Words are lemmas; how often a row uses one doesn't matter. For a yes-or-no value,
+    Pearson's r follows from the number of rows with the word and the sum of their bands,
+    so one aggregation by word covers any vocabulary. Words that all rows use, and tables
+    of a single band, have no correlation and give no row."""
+    rows = listings.select(price_numeric(F.col(LABEL)).cast("long").alias("price"), TEXT).where(F.col("price").isNotNull())
+    n, total, squares = rows.agg(F.count("*"), F.sum("price"), F.sum(F.col("price") * F.col("price"))).first()
+    words = _staged(rows, resources, TEXT, False).select("price", F.explode(F.array_distinct(_LEMMAS)).alias("word"))
+    used, price = F.col("listings"), F.col("price")
+    spread_of_price = float(n * squares - total * total) if n else 0.0
+    r = (n * price - used * (total or 0)) / F.sqrt(used.cast("double") * (n - used) * spread_of_price)
+    return (words.groupBy("word").agg(F.count("*").alias("listings"), F.sum("price").alias("price"))
+            .where((used < n) & F.lit(spread_of_price > 0))
+            .select("word", "listings", (price / used).alias("mean_price"), (F.round(r, 6) + 0.0).alias("correlation")))
+
+
 def wording_by_price_range(listings: DataFrame, resources: tx.WordResources) -> DataFrame:
     """Per band: listings and the mean of six wording features (no sentiment needed)."""
     labelled = listings.where(F.col(LABEL).isin(PRICE_BANDS)).select(LABEL, TEXT)

@@ -91,6 +91,19 @@ SELECT priceRange AS price_range,
        avg(exclamation_count) AS mean_exclamation_count
 FROM feat WHERE priceRange IS NOT NULL GROUP BY priceRange"""
 
+# Pearson's r of every word's presence with the price band.
+WORD_PRICE_CORRELATION_SQL = _FEATURE_CTES + r"""
+, coded AS (
+  SELECT rid, price_numeric, list_distinct(lemmas) AS words FROM feat WHERE price_numeric IS NOT NULL
+), vocabulary AS (
+  SELECT DISTINCT unnest(words) AS word FROM coded
+)
+SELECT word, count(*) FILTER (list_contains(words, word)) AS listings,
+       avg(price_numeric) FILTER (list_contains(words, word)) AS mean_price,
+       round(corr(price_numeric, CAST(list_contains(words, word) AS INTEGER)), 6) + 0.0 AS correlation
+FROM vocabulary, coded GROUP BY word
+HAVING count(*) FILTER (list_contains(words, word)) < count(*) AND var_pop(price_numeric) > 0"""
+
 _CORRELATION_ROWS = r"""
 , long_form AS (
   UNPIVOT (SELECT price_numeric, CAST(description_length AS DOUBLE) AS description_length,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.stats import nan_to_null
+from lotline.operators.encode import ScalerStats
 from lotline.schema import REFERENCE_YEAR, REQUIRED_FEATURES
 from lotline.sources import requests as rq
 from lotline.sources.tables import spread
@@ -110,19 +111,23 @@ def validate_rules(requests: DataFrame) -> DataFrame:
 
 
 def split_valid(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid and rejected requests as two outputs (rejected keep their error)."""
-    checked = validate_rules(requests)
+    """Valid and rejected requests as two outputs (rejected keep their error).
+
+    The checked rows are written to the checkpoint folder first, so that bodies are parsed once for both."""
+    checked = validate_rules(requests).checkpoint()
     return checked.where(F.col("valid")), checked.where(~F.col("valid"))
 
 
 def request_intake(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid requests as typed columns with the derived numbers, and rejected ones with body and error.
 
-    Values of another JSON type than their column's are null; nothing is imputed."""
-    checked = checked_requests(requests)
+    Values of another JSON type than their column's are null; nothing is imputed. The
+    checked rows are written to the checkpoint folder first, so that bodies are parsed once for both."""
     typed = {"city": rq.text("city"), "homeType": rq.text("homeType"), "hasSpa": rq.spa_value()}
-    valid = checked.where(F.col("error").isNull()).select(
-        "request_id", "batch_id", "position", *[typed.get(k, rq.number(k)).alias(k) for k in REQUIRED_FEATURES])
+    checked = checked_requests(requests).select(
+        "request_id", "batch_id", "position", *[typed.get(k, rq.number(k)).alias(k) for k in REQUIRED_FEATURES],
+        "body", "error").checkpoint()
+    valid = checked.where(F.col("error").isNull()).drop("body", "error")
     valid = valid.withColumns({
         "property_age": F.lit(REFERENCE_YEAR) - F.col("yearBuilt"),
         "total_rooms": F.col("numOfBathrooms") + F.col("numOfBedrooms"),
@@ -165,6 +170,29 @@ def requests_by_batch(requests: DataFrame) -> DataFrame:
         F.min("sent_at").alias("first_sent"), F.max("received_at").alias("last_received"))
 
 
+def listing_failures(listings: DataFrame) -> DataFrame:
+    """``uid`` and error of every listing row that can't be scored, whatever the model."""
+    error = F.coalesce(listing_error(listings), listing_prediction_error())
+    return listings.select("uid", error.alias("error")).where(F.col("error").isNotNull())
+
+
+def request_drift(requests: DataFrame, listings: ScalerStats) -> DataFrame:
+    """How far valid requests have moved from the listings, in the listings' standard deviations.
+
+    One row for each feature of the fitted statistics: (feature, requests, request_mean,
+    listing_mean, shift). Requests without a value don't count; without any, the mean and
+    the shift are null."""
+    valid, _ = request_intake(requests)
+    found = valid.agg(*[F.struct(F.count(c).alias("requests"), F.avg(c).alias("request_mean")).alias(c) for c in listings.features])
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"{c}.requests").alias("requests"),
+                              F.col(f"{c}.request_mean").alias("request_mean"), F.lit(mean).cast("double").alias("listing_mean"),
+                              F.lit(scale).alias("scale"))
+                     for c, mean, scale in zip(listings.features, listings.means, listings.scales)])
+    return found.select(F.inline(rows)).select(
+        "feature", "requests", "request_mean", "listing_mean",
+        ((F.col("request_mean") - F.col("listing_mean")) / F.col("scale")).alias("shift"))
+
+
 def listing_error(df: DataFrame) -> Column:
     """First failing range rule of a typed listing row; null and NaN always fail."""
     checks = [(_in_range(nan_to_null(F.col(key).cast("double")), lo, hi), error)

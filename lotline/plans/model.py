@@ -63,12 +63,12 @@ def _scaled(name: str) -> str:
     return f"scaled_{name}"
 
 
-def derive_statement(reference_year: int = REFERENCE_YEAR) -> str:
-    """Raw features as double plus the four derived numbers, as Spark SQL."""
+def derive_statement(reference_year: int = REFERENCE_YEAR, more=()) -> str:
+    """Raw features (and ``more`` numeric columns) as double plus the four derived numbers, as Spark SQL."""
     def num(c: str) -> str:
         return f"nanvl(CAST({c} AS DOUBLE), CAST(NULL AS DOUBLE))"
 
-    cols = [f"{num(c)} AS num_{c}" for c in RAW_NUMERIC]
+    cols = [f"{num(c)} AS num_{c}" for c in [*RAW_NUMERIC, *more]]
     cols += [
         f"{reference_year} - {num('yearBuilt')} AS num_property_age",
         f"{num('numOfBathrooms')} + {num('numOfBedrooms')} AS num_total_rooms",
@@ -116,18 +116,18 @@ def build_forest(setting: ForestSetting, seed: int = 42, cache_node_ids: bool =
 
 
 def build_pipeline(setting: ForestSetting, classes=PRICE_BANDS, seed: int = 42,
-                   cache_node_ids: bool = True) -> Pipeline:
-    """Unfitted pipeline over raw listing columns plus an integer ``label_index``."""
+                   cache_node_ids: bool = True, more=()) -> Pipeline:
+    """Unfitted pipeline over raw listing columns (and ``more`` numeric ones) plus an integer ``label_index``."""
     indexer = StringIndexer(inputCols=["city", "homeType"], outputCols=["city_index", "home_type_index"],
                             handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=["city_index", "home_type_index"],
                             outputCols=["city_vector", "home_type_vector"], dropLast=True)
     assembler = VectorAssembler(
-        inputCols=[_scaled(c) for c in NUMERIC_FEATURES] + ["city_vector", "home_type_vector"],
+        inputCols=[_scaled(c) for c in [*NUMERIC_FEATURES, *more]] + ["city_vector", "home_type_vector"],
         outputCol="features")
     forest = build_forest(setting, seed, cache_node_ids)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
-    return Pipeline(stages=[SQLTransformer(statement=derive_statement()), PopulationScaler(),
+    return Pipeline(stages=[SQLTransformer(statement=derive_statement(more=more)), PopulationScaler([*NUMERIC_FEATURES, *more]),
                             indexer, encoder, assembler, forest, decoder])
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import threading
 import uuid
 
@@ -24,6 +25,7 @@ from lotline.plans import train as tr
 from lotline.session import shared_dir
 from lotline.sources.tables import table_path
 
+LOG = logging.getLogger("lotline")
 _LOCK = threading.Lock()
 _LOADED: dict[str, tuple[PipelineModel, str]] = {}
 
@@ -116,8 +118,10 @@ def _publish(spark: SparkSession, home: str, attempt_name: str) -> None:
         out.close()
 
 
-def trained_model(spark: SparkSession, data_dir: str, listings_reader) -> tuple[PipelineModel, str]:
-    """The model published for ``data_dir`` and its attempt folder, training first if none."""
+def trained_model(spark: SparkSession, data_dir: str, listings_reader) -> tuple[PipelineModel | None, str]:
+    """The model published for ``data_dir`` and its attempt folder, training first if none.
+
+    A saved model that can't be loaded is None; the failure is logged."""
     home = model_home(spark, data_dir)
     with _LOCK:
         if home in _LOADED:
@@ -132,6 +136,7 @@ def trained_model(spark: SparkSession, data_dir: str, listings_reader) -> tuple[
             attempt = published_attempt(spark, home)
         model, error = load_model(f"{attempt}/model")
         if model is None:
-            raise RuntimeError(f"saved model could not be loaded: {error}")
+            LOG.error("the saved model in %s could not be loaded: %s", attempt, error)
+            return None, attempt
         _LOADED[home] = (model, attempt)
         return model, attempt

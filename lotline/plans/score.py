@@ -18,7 +18,7 @@ from lotline.operators import evaluate as ev
 from lotline.operators import validate as va
 from lotline.operators.sampling import sample_n
 from lotline.plans.model import derive_statement, max_probability, probability_map
-from lotline.schema import KEY, LABEL, NUMERIC_FEATURES
+from lotline.schema import KEY, LABEL, NUMERIC_FEATURES, PRICE_BANDS
 from lotline.sources import requests as rq
 from lotline.sources.tables import spread
 
@@ -50,6 +50,38 @@ def score_listings(model: PipelineModel | None, listings: DataFrame) -> DataFram
     return _apply(model, listings, error, [KEY])
 
 
+def publish_scores(scored: DataFrame, path: str) -> DataFrame:
+    """Write scored rows to the new folder ``path`` and return the written table.
+
+    Successes get the time of scoring (``scored_at``); failed rows keep their error."""
+    scored.withColumn("scored_at", F.when(F.col("success"), F.current_timestamp())).write.parquet(path)
+    return scored.sparkSession.read.parquet(path)
+
+
+def score_labelled(model: PipelineModel | None, listings: DataFrame, classes=PRICE_BANDS) -> DataFrame:
+    """Score the distinct listings of a known price band; ``priceRange`` stays next to the result."""
+    return score_with_label(model, listings.where(F.col(LABEL).isin(list(classes))).distinct())
+
+
+def compare_runs(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Correct predictions per price band of two runs over the same listings.
+
+    ``current`` has (uid, priceRange, success, prediction), ``earlier`` (uid, predicted);
+    equal earlier rows count once. Every pair with the same uid is one comparison, but for
+    listings that failed now."""
+    pairs = current.where(F.col("success")).join(earlier.select(KEY, "predicted").distinct(), KEY)
+    return pairs.groupBy(F.col(LABEL).alias("price_range")).agg(
+        F.count("*").alias("comparisons"), F.count_if(F.col("predicted") == F.col(LABEL)).alias("earlier_correct"),
+        F.count_if(F.col("prediction") == F.col(LABEL)).alias("current_correct"),
+        F.count_if(F.col("prediction") != F.col("predicted")).alias("changed"))
+
+
+def accuracy_by_band(scored: DataFrame) -> DataFrame:
+    """Rows, correct rows and accuracy of each ``priceRange`` among successfully scored listings."""
+    rows = scored.where(F.col("success") & F.col(LABEL).isNotNull())
+    return ev.accuracy_by_actual(rows.select(F.col(LABEL).alias("actual"), (F.col(LABEL) == F.col("prediction")).alias("correct")))
+
+
 def scorable_listings(listings: DataFrame) -> DataFrame:
     """Rows without a null or NaN numeric feature, given or derived (categories may be null or unseen)."""
     names = [f"num_{c}" for c in NUMERIC_FEATURES]
@@ -88,7 +120,7 @@ def backtest(model: PipelineModel | None, listings: DataFrame, n: int = 200):
     Returns (detail, failures, by_actual, summary): successful rows with a correct
     flag, failed rows with their error, accuracy per actual band, and one summary row."""
     sampled = sample_n(listings, n).cache()
-    scored = _one_per_row(sampled, model)
+    scored = score_with_label(model, sampled)
     failures = scored.where(~F.col("success")).select(KEY, "error")
     ok = scored.where(F.col("success"))
     detail = ok.select(KEY, F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"),
@@ -106,7 +138,7 @@ def backtest(model: PipelineModel | None, listings: DataFrame, n: int = 200):
     return detail, failures, by_actual, summary
 
 
-def _one_per_row(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+def score_with_label(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Scores ``rows`` keeping the label next to each result (no join needed)."""
     error = F.coalesce(va.listing_error(rows), va.listing_prediction_error())
     return _apply(model, rows, error, [KEY, LABEL])

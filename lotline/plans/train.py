@@ -198,9 +198,25 @@ def stable_order(rows: DataFrame) -> DataFrame:
     return rows.repartition(n, KEY).sortWithinPartitions(KEY, ORDER_HASH)
 
 
-def fit_model(train_rows: DataFrame, setting: ForestSetting, cache_node_ids: bool = True) -> PipelineModel:
+def fit_model(train_rows: DataFrame, setting: ForestSetting, cache_node_ids: bool = True, more=()) -> PipelineModel:
     """Fit the pipeline; the same rows give the same model whatever their order."""
-    return build_pipeline(setting, cache_node_ids=cache_node_ids).fit(stable_order(train_rows))
+    return build_pipeline(setting, cache_node_ids=cache_node_ids, more=more).fit(stable_order(train_rows))
+
+
+def feature_gain(listings: DataFrame, more, setting: ForestSetting = DEFAULT_SETTING) -> DataFrame:
+    """What the numeric columns ``more`` add to the model: two forests, fitted with and without
+    them on the same training rows and judged on the same test rows.
+
+    Two rows: (feature_set, n_train, n_test, accuracy, weighted_f1)."""
+    split = prepare_training_rows(listings, more=more)
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    n_train, out = train.count(), []
+    for name, extra in (("listing", ()), ("listing_and_text", more)):
+        held = holdout_predictions(fit_model(train, setting, more=extra), test).checkpoint()
+        weighted = ev.report_averages(ev.class_report(held)).where("average = 'weighted'")
+        out.append(weighted.select(F.lit(name).alias("feature_set"), F.lit(n_train).cast("long").alias("n_train"),
+                                   F.col("support").alias("n_test"), F.col("recall").alias("accuracy"), F.col("f1").alias("weighted_f1")))
+    return out[0].unionByName(out[1])
 
 
 def holdout_predictions(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
@@ -224,12 +240,13 @@ class TrainingResult:
     importances: list[tuple[str, float]] = field(default_factory=list)
 
 
-def prepare_training_rows(listings: DataFrame, classes=PRICE_BANDS) -> DataFrame:
+def prepare_training_rows(listings: DataFrame, classes=PRICE_BANDS, more=()) -> DataFrame:
     """Cleaned labelled rows with the stratified split and a class index, written to
-    the checkpoint folder. Only the key, the model's inputs and the label are read.
+    the checkpoint folder. Only the key, the model's inputs (with the ``more`` columns
+    that it gets besides the usual ones) and the label are read.
 
     The index counts all classes, present or not, so it always means the same band."""
-    listings = listings.select(KEY, *RAW_NUMERIC, "city", "homeType", LABEL)
+    listings = listings.select(KEY, *RAW_NUMERIC, "city", "homeType", *more, LABEL)
     cleaned = clean_and_engineer(listings, fit_fill_values(listings))
     split = sm.stratified_split(cleaned, LABEL, classes=classes).checkpoint()
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(LABEL)) - 1

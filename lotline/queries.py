@@ -107,6 +107,11 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf.correlations(attach_features(spark, data_dir))
 
 
+def word_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of the descriptions, how its presence goes with the price band."""
+    return tf.word_correlations(_listings(spark, data_dir), word_resources(spark, data_dir, lexicon=False))
+
+
 def wording_by_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wording differs by price band: keyword, length, word and '!' means per band."""
     return tf.wording_by_price_range(_listings(spark, data_dir),
@@ -167,9 +172,11 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_and_engineer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed listings with the four engineered numbers; the missing-value total
-    left after cleaning is logged."""
+    left after cleaning is written to a run folder (``missing_values``) and logged."""
     cleaned = cl.clean_and_engineer(_listings(spark, data_dir))
-    LOG.info("missing values after cleaning: %d", pr.missing_total(cleaned))
+    total, folder = pr.missing_total(cleaned), _run_folder(spark, "cleaning")
+    spark.createDataFrame([(total,)], "missing_values long").coalesce(1).write.parquet(f"{folder}/missing_values")
+    LOG.info("missing values after cleaning: %d", total)
     return cleaned
 
 
@@ -259,8 +266,12 @@ def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's validity and first error."""
-    return va.validate_rules(_requests(spark, data_dir))
+    """Each request's validity and first error; valid and rejected requests are also
+    written as two tables to a run folder."""
+    folder = _run_folder(spark, "validation")
+    for name, part in zip(("valid", "rejected"), va.split_valid(_requests(spark, data_dir)), strict=True):
+        part.write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/valid", f"{folder}/rejected")
 
 
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +283,12 @@ def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/valid")
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far valid requests have moved from the listings the model learns from, feature by feature."""
+    shared_dir(spark)
+    return va.request_drift(_requests(spark, data_dir), en.fit_scaler(feature_projection(spark, data_dir)))
+
+
 def validation_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per validation outcome."""
     return va.validation_error_counts(_requests(spark, data_dir))
@@ -350,10 +367,19 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 # Price model ------------------------------------------------------------------
 
 
-def _model(spark: SparkSession, data_dir: str):
+def _scoring_model(spark: SparkSession, data_dir: str):
+    """The saved model and its folder; None for a model that can't be loaded, which every scored row then reports."""
     return ms.trained_model(spark, data_dir, lambda: _listings(spark, data_dir))
 
 
+def _model(spark: SparkSession, data_dir: str):
+    """The saved model and its folder, for jobs that are nothing without it."""
+    model, home = _scoring_model(spark, data_dir)
+    if model is None:
+        raise RuntimeError(f"the model saved in {home} could not be loaded")
+    return model, home
+
+
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit preprocessing and a default forest (100 trees, depth 10) on the training
     split and score the test rows."""
@@ -429,9 +455,38 @@ def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and score every listing row, errors isolated per row."""
+    """Validate and score every listing row, errors isolated per row. The results are
+    written to a run folder (``scores``), successes with their scoring time."""
+    model, _ = _scoring_model(spark, data_dir)
+    scored = sc.score_listings(model, _listings(spark, data_dir))
+    return sc.publish_scores(scored, f"{_run_folder(spark, 'scores')}/scores").drop("scored_at")
+
+
+def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score again the listings that an earlier run scored, and count correct predictions
+    of both per price band. The new scores are written to a run folder with their time."""
+    model, _ = _scoring_model(spark, data_dir)
+    scored = sc.score_labelled(model, _listings(spark, data_dir))
+    current = sc.publish_scores(scored, f"{_run_folder(spark, 'model-comparison')}/scores")
+    return sc.compare_runs(current, read_table(spark, data_dir, "price_predictions"))
+
+
+def backtest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing row that can't be scored, with its error."""
+    return va.listing_failures(_listings(spark, data_dir))
+
+
+def backtest_by_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per actual price band over all listing rows, without imputation."""
     model, _ = _model(spark, data_dir)
-    return sc.score_listings(model, _listings(spark, data_dir))
+    return sc.accuracy_by_band(sc.score_with_label(model, _listings(spark, data_dir)))
+
+
+def text_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether description features improve the price model, judged on the same test rows."""
+    shared_dir(spark)
+    enriched = tf.add_text_features(_listings(spark, data_dir), word_resources(spark, data_dir))
+    return tr.feature_gain(enriched, tf.FEATURES)
 
 
 def score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,7 +498,7 @@ def score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score logged JSON requests in bulk, one result per request id."""
-    model, _ = _model(spark, data_dir)
+    model, _ = _scoring_model(spark, data_dir)
     return sc.score_requests(model, _requests(spark, data_dir))
 
 
@@ -518,6 +573,11 @@ def llm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return mr.parse_replies(read_table(spark, data_dir, "listing_replies"))
 
 
+def reply_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored replies that gave no scores, each with the reason."""
+    return mr.reply_failures(read_table(spark, data_dir, "listing_replies"))
+
+
 def llm_enrich(spark: SparkSession, data_dir: str, scorer: mr.Scorer) -> DataFrame:
     """Score every description with ``scorer``, a language model the caller supplies,
     persist the replies, and return them parsed."""
@@ -547,7 +607,7 @@ def text_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming request scorer over the logged requests; return the result table."""
-    model, _ = _model(spark, data_dir)
+    model, _ = _scoring_model(spark, data_dir)
     folder = _run_folder(spark, "request-stream")
     query = st.start_request_scoring(spark, table_path(data_dir, "score_requests"), f"{folder}/table",
                                      f"{folder}/checkpoint", model)

@@ -49,10 +49,12 @@ def single_object(text: Column) -> Column:
     """The variant of a text that is exactly one JSON object; else null.
 
     The parser stops after the first value, so the text is read as the first of two
-    array items: anything after the object then breaks the array or adds to it."""
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
+    array items: anything after the object then breaks the array or adds to it. The
+    second item is a digest of the text, which no text can hold to end the array itself."""
+    mark = F.sha2(text, 256)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     first = F.try_variant_get(items, "$[0]", "variant")
-    alone = F.try_variant_get(items, "$[1]", "boolean") & F.try_variant_get(items, "$[2]", "variant").isNull()
+    alone = F.coalesce(F.try_variant_get(items, "$[1]", "string") == mark, F.lit(False))
     return F.when(alone & F.try_variant_get(first, "$", "map<string,variant>").isNotNull(), first)
 
 

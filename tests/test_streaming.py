@@ -43,7 +43,7 @@ def test_text_stream_restarts_without_loss_or_repeats(spark, tiny, tmp_path):
 
 
 def test_request_stream_matches_batch(spark, tiny, tmp_path):
-    split, _ = tr.prepare_training_rows(q._listings(spark, tiny))
+    split = tr.prepare_training_rows(q._listings(spark, tiny))
     model = tr.fit_model(split.where(F.col("split") == "train"), ForestSetting(10, 4))
     requests = q._requests(spark, tiny)
     replays = requests.limit(20)
