@@ -93,7 +93,8 @@ def evaluate_expression(postfix: list[str], allowed: set[str]) -> tuple[bool, se
             if token == "with":
                 stack.append((left, names))
             else:
-                stack.append((left or right if token == "or" else left and right, names | more))
+                names.update(more)
+                stack.append((left or right if token == "or" else left and right, names))
         elif token not in _PRECEDENCE:
             stack.append((token in allowed, {token}))
     return (all(x[0] for x in stack), set().union(*(x[1] for x in stack))) if stack else (False, set())
@@ -104,12 +105,16 @@ def _scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float,
     words = [w for w in words if w]
     plain = f" {b' '.join(words).decode('latin-1')} "
     places, labels, base, score, permitted = [], set(), set(), 0.0, []
+    read, spaces, tagged = 0, 0, False
     for end, phrase in _automaton().iter(plain):
+        spaces += plain.count(" ", read, end + 1)
+        read = end + 1
         if phrase in BASE_PHRASES:
-            places.append(plain.count(" ", 0, end - len(phrase)) - 1)
+            places.append(spaces - 2 - phrase.count(" "))
             base.add(BASE_PHRASES[phrase])
             score = max(score, 0.6)
-        elif phrase == TAG:
+        elif phrase == TAG and not tagged:
+            tagged = True  # all expressions of the text are read at once
             for expression in _EXPRESSION.findall(text):
                 allowed, names = evaluate_expression(parse_expression(expression), PERMISSIVE)
                 if names:
@@ -120,7 +125,8 @@ def _scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float,
             label, sure = NOTICES[phrase]
             labels.add(label)
             score = max(score, sure)
-    labels = {x for x in labels if not any(y.startswith(f"{x}-") for y in labels)} | base
+    general = {x[:i] for x in labels for i, letter in enumerate(x) if letter == "-"}
+    labels = labels - general | base
     if labels and not permitted:  # notices without an expression all hold
         permitted = [labels <= PERMISSIVE]
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),

@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotline.llm.contamination import find_contamination, tile
-from lotline.llm.licenses import PERMISSIVE, evaluate_expression, parse_expression, scan_licenses
+from lotline.llm.licenses import PERMISSIVE, _scan, evaluate_expression, parse_expression, scan_licenses
 from lotline.llm.packing import best_fit, pack_documents
 from lotline.llm.storage import fresh_folder
 from lotline.llm.warc_bundles import read_records, write_archives
@@ -34,6 +36,18 @@ def test_license_notices(spark):
         (5, 1, 0, None, None, "", "", 0.0, None)], key=str)
 
 
+def test_licence_scans_take_time_in_proportion_to_the_text():
+    text = "# SPDX-License-Identifier: MIT or x-{0}\nmit license, released under the mit license {0}\n"
+    text = "".join(text.format(i) for i in range(10_000))
+    start = time.process_time()
+    n_words, n_base, first, last, _, labels, score, _ = _scan(text)
+    assert time.process_time() - start < 10
+    words = re.findall("[a-z0-9]+", text.lower())
+    places = [i for i in range(len(words) - 1) if words[i:i + 2] == ["mit", "license"]]
+    assert (n_words, n_base, first, last) == (len(words), len(places), places[0], places[-1])
+    assert labels.count(",") == 10_000 and score == 1.0
+
+
 def test_tiles_are_longest_first_and_do_not_overlap():
     places = [(i, i + 20) for i in range(8)] + [(i + 40, i + 26) for i in range(10)]
     assert tile(places) == [(40, 26, 14), (0, 20, 6)]
