@@ -90,23 +90,25 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
     an id and a text count as one document. All other columns are kept.
     """
     runs = repeated_runs(df, id_col, text_col, min_lines).groupBy("id").agg(
-        F.collect_set(F.struct("at", "run_lines")).alias("_runs"))
-    removed = runs.select(F.col("id").alias("_id"), F.array_distinct(F.flatten(F.transform(
-        "_runs", lambda r: F.sequence(r["at"], r["at"] + r["run_lines"] - 1)))).alias("_removed"))
+        F.collect_set(F.struct("at", "run_lines")).alias("runs"))
+    longest = max(map(len, df.columns))
+    key, removed = "_" * (longest + 1), "_" * (longest + 2)  # names that no column of df has
+    removals = runs.select(F.col("id").alias(key), F.array_distinct(F.flatten(F.transform(
+        "runs", lambda r: F.sequence(r["at"], r["at"] + r["run_lines"] - 1)))).alias(removed))
 
     def kept(lines: Column) -> Column:
         """Text of the lines that stay; blank ones have no number."""
         filled = F.filter(F.transform(lines, lambda x, i: F.when(F.trim(x) != "", i)), lambda i: i.isNotNull())
-        gone = F.element_at(F.transform(F.array(filled), lambda f: F.transform("_removed", lambda i: F.get(f, i))), 1)
+        gone = F.element_at(F.transform(F.array(filled), lambda f: F.transform(removed, lambda i: F.get(f, i))), 1)
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-        return F.when(F.size("_removed") < F.size(filled), text).otherwise(F.lit(""))
+        return F.when(F.size(removed) < F.size(filled), text).otherwise(F.lit(""))
 
     source = F.col(text_col)
     shorter = F.element_at(F.transform(F.array(_lines(source)), kept), 1)
     n_lines = F.size(F.filter(_lines(source), lambda x: F.trim(x) != ""))
-    joined = df.join(removed, F.col(id_col) == F.col("_id"), "left")
+    joined = df.join(removals, F.col(id_col) == F.col(key), "left")
     return joined.select(
-        *[F.when(F.col("_removed").isNull(), source).otherwise(shorter).alias(c) if c == text_col else F.col(f"`{c}`")
+        *[F.when(F.col(removed).isNull(), source).otherwise(shorter).alias(c) if c == text_col else F.col(f"`{c}`")
           for c in df.columns if c not in ("n_lines", "n_removed")],
-        F.coalesce(n_lines, F.lit(0)).alias("n_lines"), F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
+        F.coalesce(n_lines, F.lit(0)).alias("n_lines"), F.coalesce(F.size(removed), F.lit(0)).alias("n_removed"))

@@ -90,6 +90,14 @@ def test_repeated_lines_match_a_scan(spark, min_lines):
     assert got == want
 
 
+def test_line_removal_keeps_columns_of_any_name(spark):
+    names = ["_id", "_removed", "runs", "at", "first", "_"]
+    rows = [(i, "\n".join(["a b", "c d", "e f"]), *names) for i in (1, 2)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    got = remove_repeated_lines(df).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed, *[r[n] for n in names]) for r in got] == [(rows[0][1], 0, *names), ("", 3, *names)]
+
+
 def test_signatures_of_unrelated_long_texts_differ():
     texts = pa.array([" ".join(prose(i, 3000)) for i in (1, 2)])
     batch = next(_fingerprints(iter([pa.record_batch({"id": pa.array([1, 2]), "text": texts})])))
