@@ -28,6 +28,8 @@ from lotline.llm.storage import saved
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
+#: Bytes of records that a task reads back.
+READ_BYTES = 64 << 20
 #: Zstandard's seekable format: magic number of the skippable frame, and of the footer.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _RECORD_ID = "<urn:page:{}>"
@@ -188,5 +190,6 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                                   names=["id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
     wanted = index.select("archive", "frame", "place", "size")
-    return wanted.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "place").mapInArrow(
+    tasks = (wanted.agg(F.sum("size")).first()[0] or 0) // READ_BYTES + 1
+    return wanted.repartition(tasks, "archive", "frame").sortWithinPartitions("archive", "frame", "place").mapInArrow(
         read, "id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
