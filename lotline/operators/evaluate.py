@@ -7,7 +7,7 @@ partial-then-final aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,22 @@ def confidence_by_predicted(rows: DataFrame) -> DataFrame:
                                          F.avg("confidence").alias("mean_confidence"))
 
 
+def confidence_cutoffs(rows: DataFrame) -> DataFrame:
+    """How accurate predictions of each tenth of confidence are, and those from that tenth on.
+
+    (tenth, rows, mean_confidence, accuracy, rows_from_here, accuracy_from_here); tenth t holds
+    confidences from t / 10 on, and 9 has no upper limit. Rows without a confidence are left
+    out. The windows run over the ten aggregated rows."""
+    c = F.col("confidence")
+    tenth = sum((F.when(c >= i / 10, 1).otherwise(0) for i in range(1, 10)), F.lit(0))
+    tenths = rows.where(c.isNotNull()).groupBy(tenth.cast("int").alias("tenth")).agg(
+        F.count("*").alias("rows"), F.avg(c).alias("mean_confidence"), F.count_if("correct").alias("hits"))
+    onward = Window.orderBy(F.desc("tenth"))
+    return tenths.select("tenth", "rows", "mean_confidence", (F.col("hits") / F.col("rows")).alias("accuracy"),
+                         F.sum("rows").over(onward).alias("rows_from_here"),
+                         (F.sum("hits").over(onward) / F.sum("rows").over(onward)).alias("accuracy_from_here"))
+
+
 def predicted_vs_actual(rows: DataFrame) -> DataFrame:
     return rows.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("rows"))
 

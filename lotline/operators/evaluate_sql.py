@@ -68,3 +68,18 @@ FROM r"""
 
 PREDICTION_CONFIDENCE_SQL = r"""
 SELECT uid, predicted, list_max(map_values(probabilities)) AS confidence FROM price_predictions"""
+
+# Accuracy per tenth of confidence, and over all higher tenths too.
+CONFIDENCE_CUTOFFS_SQL = """
+WITH scored AS (
+  SELECT list_max(map_values(probabilities)) AS confidence, predicted = actual AS correct
+  FROM price_predictions WHERE actual IS NOT NULL
+), placed AS (
+  SELECT *, (SELECT max(t) FROM range(0, 10) r(t) WHERE t = 0 OR confidence >= CAST(t AS DOUBLE) / 10) AS tenth
+  FROM scored WHERE confidence IS NOT NULL
+)
+SELECT CAST(a.tenth AS INTEGER) AS tenth, a.rows, a.mean_confidence, a.accuracy,
+       count(*) AS rows_from_here, avg(CAST(p.correct AS INTEGER)) AS accuracy_from_here
+FROM (SELECT tenth, count(*) AS rows, avg(confidence) AS mean_confidence, avg(CAST(correct AS INTEGER)) AS accuracy
+      FROM placed GROUP BY tenth) a JOIN placed p ON p.tenth >= a.tenth
+GROUP BY ALL"""

@@ -71,10 +71,9 @@ def score_descriptions(listings: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def _judged(replies: DataFrame) -> DataFrame:
-    """One row per distinct uid (copies are identical) with its object ``_v`` and the reason why it has no scores."""
-    distinct = spread(replies.dropDuplicates(["uid"]))
+    """Replies with their object ``_v`` and the reason why they have no scores (null if they have)."""
     text = F.btrim(F.col("reply"), F.lit(" \t\n\r\f\u000b"))
-    staged = distinct.withColumn("_v", single_object(text))
+    staged = replies.withColumn("_v", single_object(text))
     numbers = F.lit(True)
     for k in SCORE_KEYS:
         kind = json_type(F.variant_get(F.col("_v"), f"$.{k}", "variant"))
@@ -90,12 +89,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     present, hold numbers; an absent key gives 0. Anything else gives three nulls."""
     cols = [F.when(F.col("reason").isNull(), F.coalesce(F.try_variant_get(F.col("_v"), f"$.{k}", "double"), F.lit(0.0)))
             .alias(OUTPUT_COLUMNS[k]) for k in SCORE_KEYS]
-    return _judged(replies).select("uid", *cols)
+    return _judged(spread(replies.dropDuplicates(["uid"]))).select("uid", *cols)
 
 
 def reply_failures(replies: DataFrame) -> DataFrame:
-    """Replies without scores: ``uid``, ``reason`` and the stored text."""
-    return _judged(replies).where(F.col("reason").isNotNull()).select("uid", "reason", "reply")
+    """Replies without scores, one row per distinct uid: ``uid``, ``reason`` and the stored text."""
+    return _judged(spread(replies.dropDuplicates(["uid"]))).where(F.col("reason").isNotNull()).select("uid", "reason", "reply")
 
 
 def enrich(listings: DataFrame, scorer: Scorer, replies_path: str) -> DataFrame:
@@ -105,3 +104,41 @@ def enrich(listings: DataFrame, scorer: Scorer, replies_path: str) -> DataFrame:
     score_descriptions(listings, scorer).write.parquet(replies_path)
     stored = listings.sparkSession.read.parquet(replies_path)
     return parse_replies(stored)
+
+
+def texts_without_scores(listings: DataFrame, replies: DataFrame) -> DataFrame:
+    """Distinct prompt texts (the first PROMPT_CHARS characters of a description) of which no
+    listing has a reply with scores: (text, listings), with the number of their uids."""
+    texts = listings.select("uid", F.substring("description", 1, PROMPT_CHARS).alias("text")).where(F.col("text") != "").distinct()
+    scored = parse_replies(replies).where(F.col(OUTPUT_COLUMNS["appeal"]).isNotNull()).select("uid", F.lit(True).alias("scored"))
+    return (texts.join(scored, "uid", "left").groupBy("text")
+            .agg(F.count("*").alias("listings"), F.max("scored").alias("scored"))
+            .where(F.col("scored").isNull()).select("text", "listings"))
+
+
+def _ask_batches(scorer: Scorer):
+    def ask(prompts_: pd.Series) -> list[tuple[str | None, str | None]]:
+        """Reply and failure of each prompt; if a call for several fails, each is asked by itself."""
+        try:
+            return [(reply, None) for reply in scorer(prompts_)]
+        except Exception as error:
+            if len(prompts_) > 1:
+                return [answer for i in range(len(prompts_)) for answer in ask(prompts_.iloc[i: i + 1])]
+            return [(None, f"{type(error).__name__}: {error}")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            answers = pd.DataFrame(ask(pdf["prompt"]), columns=["reply", "failure"], index=pdf.index, dtype="object")
+            yield pd.concat([pdf[["text"]], answers], axis=1)
+    return run
+
+
+def ask_about(texts: DataFrame, scorer: Scorer, known: DataFrame | None) -> DataFrame:
+    """Ask the scorer about each text that has no scores in ``known``, an earlier result of this
+    function: (text, reply, failure). ``failure`` says why the call failed or why the reply
+    gives no scores; it is null if there are some."""
+    if known is not None:
+        texts = texts.join(known.where(F.col("failure").isNull()).select("text"), "text", "left_anti")
+    asked = texts.select("text", prompt(F.col("text")).alias("prompt"))
+    replies = asked.mapInPandas(_ask_batches(scorer), "text string, reply string, failure string")
+    return _judged(replies).select("text", "reply", F.coalesce("failure", "reason").alias("failure"))

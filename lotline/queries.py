@@ -208,6 +208,11 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.accuracy(_scored(spark, data_dir))
 
 
+def confidence_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per tenth of confidence, and from each tenth on."""
+    return ev.confidence_cutoffs(_scored(spark, data_dir))
+
+
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per band."""
     return ev.class_report(_scored(spark, data_dir))
@@ -573,6 +578,21 @@ def llm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return mr.parse_replies(read_table(spark, data_dir, "listing_replies"))
 
 
+def llm_enrich_missing(spark: SparkSession, data_dir: str, scorer: mr.Scorer, store: str | None = None) -> DataFrame:
+    """Ask ``scorer``, a language model the caller supplies, about each description text that has
+    no usable scores yet, and return those texts with the number of their listings.
+
+    Each run adds its replies, and why others failed, to the folder ``store`` (by default
+    one in the shared folder) as a table of its own. Texts that got scores aren't asked again."""
+    store = store or f"{shared_dir(spark)}/lotline/reply-store"
+    texts = mr.texts_without_scores(_listings(spark, data_dir), read_table(spark, data_dir, "listing_replies")).checkpoint()
+    folder, fs = ms._fs(spark, store)
+    runs = [r.getPath().toString() for r in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = [r for r in runs if fs.exists(ms._fs(spark, f"{r}/_SUCCESS")[0])]
+    mr.ask_about(texts, scorer, spark.read.parquet(*done) if done else None).write.parquet(f"{store}/run-{uuid.uuid4().hex}")
+    return texts
+
+
 def reply_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored replies that gave no scores, each with the reason."""
     return mr.reply_failures(read_table(spark, data_dir, "listing_replies"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotline import queries as q
 from lotline.operators import encode as en
+from lotline.operators import evaluate_sql
 from lotline.operators import model_replies as mr
 from lotline.operators import text_features as tf
 from lotline.operators import text_features_sql as sql
@@ -121,3 +122,33 @@ def test_text_gain_judges_both_models_on_the_same_rows(spark, tiny):
     labelled = enriched.where(F.col("priceRange").isin(PRICE_BANDS)).count()
     assert (a.n_train, a.n_test) == (b.n_train, b.n_test) == (labelled - math.ceil(labelled / 5), math.ceil(labelled / 5))
     assert all(0 < x <= 1 for r in (a, b) for x in (r.accuracy, r.weighted_f1))
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_confidence_cutoffs_match_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_same_rows(q.confidence_cutoffs(spark, folder).collect(), duck(evaluate_sql.CONFIDENCE_CUTOFFS_SQL, folder))
+
+
+def test_only_texts_without_scores_are_asked(spark, odd, tmp_path):
+    listings = {(r.uid, r.description[:1000]) for r in q._listings(spark, odd).collect() if r.description}
+    scored = {r.uid for r in q.llm_parse(spark, odd).collect() if r.llm_appeal is not None}
+    answered = {text for uid, text in listings if uid in scored}
+    want = Counter(text for _, text in listings if text not in answered)
+    refused = sorted(want)[0]
+
+    def scorer(prompts):
+        """Fails on one text, and answers others in prose or with scores; made up for the test."""
+        if any(refused in p for p in prompts):
+            raise RuntimeError("refused")
+        return prompts.map(lambda p: "Lovely!" if len(p) % 2 else '{"appeal": 3}')
+
+    store = str(tmp_path / "store")
+    for _ in range(2):
+        assert {r.text: r.listings for r in q.llm_enrich_missing(spark, odd, scorer, store).collect()} == want
+    asked = spark.read.parquet(f"{store}/*").collect()
+    times = Counter(r.text for r in asked)
+    assert set(times) == set(want)
+    assert all(times[r.text] == (2 if r.failure else 1) for r in asked)
+    assert {r.failure for r in asked if r.text == refused} == {"RuntimeError: refused"}
+    assert {r.failure for r in asked if r.reply == "Lovely!"} == {"not a JSON object"}
