@@ -106,16 +106,17 @@ def _resolve(vals: DataFrame, targets, collect_limit: int) -> None:
             _histogram_step(vals, large)
 
 
+def _inside(vals: DataFrame, targets) -> DataFrame:
+    """The values inside each bracket, (t, x) with t the target's position, from one scan."""
+    hits = [F.when(F.col(t.column).between(F.lit(t.lo), F.lit(t.hi)), F.struct(F.lit(j).alias("t"), F.col(t.column).alias("x")))
+            for j, t in enumerate(targets)]
+    return vals.select(F.inline(F.array_compact(F.array(*hits))))
+
+
 def _collect_brackets(vals: DataFrame, targets) -> None:
     """Collect the (bounded) values inside each bracket and pick the exact rank."""
-    parts = [vals.where(F.col(t.column).between(F.lit(t.lo), F.lit(t.hi)))
-             .select(F.lit(j).alias("t"), F.col(t.column).alias("x"))
-             for j, t in enumerate(targets)]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
     got: dict[int, list[float]] = {}
-    for r in union.collect():
+    for r in _inside(vals, targets).collect():
         got.setdefault(r.t, []).append(r.x)
     for j, t in enumerate(targets):
         values = sorted(got.get(j, []))
@@ -124,17 +125,10 @@ def _collect_brackets(vals: DataFrame, targets) -> None:
 
 def _histogram_step(vals: DataFrame, targets) -> None:
     """Split each bracket into equal-width buckets and keep the one holding the rank."""
-    parts = []
-    for j, t in enumerate(targets):
-        x = F.col(t.column)
-        width = (t.hi - t.lo) / BUCKETS
-        bucket = F.least(F.floor((x - F.lit(t.lo)) / F.lit(width)), F.lit(BUCKETS - 1))
-        parts.append(vals.where(x.between(F.lit(t.lo), F.lit(t.hi)))
-                     .select(F.lit(j).alias("t"), bucket.alias("b"), x.alias("x")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    hist = union.groupBy("t", "b").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
+    lows = F.array(*[F.lit(t.lo) for t in targets])
+    widths = F.array(*[F.lit((t.hi - t.lo) / BUCKETS) for t in targets])
+    bucket = F.least(F.floor((F.col("x") - F.get(lows, F.col("t"))) / F.get(widths, F.col("t"))), F.lit(BUCKETS - 1))
+    hist = _inside(vals, targets).withColumn("b", bucket).groupBy("t", "b").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
                                        F.max("x").alias("hi")).collect()
     by_target: dict[int, list] = {}
     for r in hist:

@@ -34,6 +34,13 @@ def row_hash(df: DataFrame, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
 
 
+def hashed_rows(df: DataFrame, columns, seed: int = SEED) -> DataFrame:
+    """Some columns and the hash of the whole row, made in the scan.
+
+    Splits and folds of these rows are those of the whole rows, but no other column is shuffled."""
+    return df.select(*columns, row_hash(df, seed).alias(_H))
+
+
 def sample_n(df: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     """Exactly min(n, rows) rows without replacement: the n smallest seeded hashes.
 
@@ -44,10 +51,12 @@ def sample_n(df: DataFrame, n: int, seed: int = SEED) -> DataFrame:
 def class_ranks(df: DataFrame, label: str = LABEL, seed: int = SEED,
                 bucket_bits: int = BUCKET_BITS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """All rows of ``df`` plus ``_class_rank``: a 0-based rank within the label in
-    seeded hash order. Ranks within a label are a permutation of 0..n-1."""
-    cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    distinct = distinct.withColumn(_H, row_hash(df, seed)) \
+    seeded hash order. Ranks within a label are a permutation of 0..n-1.
+
+    ``df`` may be the narrow result of ``hashed_rows``."""
+    cols = [c for c in df.columns if c != _H]
+    distinct = (df if _H in df.columns else df.withColumn(_H, row_hash(df, seed))) \
+        .groupBy(*cols, _H).agg(F.count(F.lit(1)).alias("_copies")) \
         .withColumn("_bucket", F.shiftright(F.col(_H), 64 - bucket_bits))
     totals = distinct.groupBy(label, "_bucket").agg(F.sum("_copies").alias("_in_bucket"))
     by_label = Window.partitionBy(label).orderBy("_bucket")

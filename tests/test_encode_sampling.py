@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotline import queries as q
 from lotline.operators import encode as en
 from lotline.operators import encode_sql as E
+from lotline.operators import quantiles as qn
 from lotline.operators import sampling as sm
 from tests.helpers import assert_same_rows, duck
 
@@ -95,3 +96,43 @@ def test_sample_n(spark, sf001):
     assert len(rows_a) == 200
     assert sorted(map(repr, rows_a)) == sorted(map(repr, rows_b))
     assert sm.sample_n(df.limit(50), 200).count() == 50
+
+
+def test_split_shuffles_no_descriptions(spark, tiny):
+    for df in (q.stratified_split(spark, tiny), q.stratified_folds(spark, tiny)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "description" not in plan.split("Aggregate")[0] and "xxhash64" in plan
+    whole = sm.stratified_split(q._listings(spark, tiny)).select("uid", "priceRange", "split")
+    assert sorted(map(tuple, q.stratified_split(spark, tiny).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_medians_read_the_table_once_for_all_brackets(spark, tiny):
+    targets = [qn._Target(c, 0, 0.0, 1e9) for c in ("latitude", "yearBuilt", "lotSizeSqFt")] * 2
+    rows = qn._inside(qn._present_values(q._listings(spark, tiny), ["latitude", "yearBuilt", "lotSizeSqFt"]), targets)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_joined_categories_give_the_same_arrays(spark, tiny):
+    fp = q.feature_projection(spark, tiny)
+    lists = [en.fit_categories(fp, c) for c in ("city", "homeType")]
+    tables = [en.fit_categories(fp, c, limit=1) for c in ("city", "homeType")]
+    assert [t.size for t in tables] == [len(x) for x in lists]
+    assert_same_rows(en.one_hot_frame(fp, *tables).collect(), en.one_hot_frame(fp, *lists).collect())
+    stats = en.fit_scaler(fp)
+    dense = en.assemble_features(fp, stats, *lists)
+    assert_same_rows(en.assemble_features(fp, stats, *tables).collect(), dense.collect())
+    filled = dense.select("uid", F.transform("features", lambda x: F.coalesce(x, F.lit(0.0))).alias("features"))
+    assert_same_rows(en.sparse_features(fp, stats, *tables).collect(), filled.collect())
+
+
+def test_very_many_categories(spark):
+    n = 200_000
+    df = spark.range(n).select(F.col("id").alias("uid"), F.format_string("city %06d", "id").alias("city"),
+                               F.lit("HOUSE").alias("homeType"), F.col("id").cast("double").alias("size"))
+    city, home = en.fit_categories(df, "city"), en.number_categories(df, "homeType")
+    assert city.size == n
+    rows = en.sparse_features(df.unionByName(df.limit(1).withColumn("city", F.lit("unseen")).withColumn("uid", F.lit(-1).cast("long"))),
+                              en.fit_scaler(df, ["size"]), city, home)
+    got = {r.uid: r.features for r in rows.where(F.col("uid").isin(-1, 0, 7, n - 1)).collect()}
+    assert {len(v) for v in got.values()} == {n + 2}
+    assert {i: sorted(v.indices[1:]) for i, v in got.items()} == {-1: [n + 1], 0: [1, n + 1], 7: [8, n + 1], n - 1: [n, n + 1]}
