@@ -170,6 +170,17 @@ def requests_by_batch(requests: DataFrame) -> DataFrame:
         F.min("sent_at").alias("first_sent"), F.max("received_at").alias("last_received"))
 
 
+def hourly_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests per full UTC hour in which they were sent: all, rejected ones, and
+    those that arrived when the hour was over."""
+    seconds = F.unix_timestamp("sent_at")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    checked = checked_requests(requests).withColumn("hour_start", hour)
+    return checked.groupBy("hour_start").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("error").isNotNull()).alias("rejected"),
+        F.count_if(F.col("received_at") >= F.col("hour_start") + F.expr("interval 1 hour")).alias("late"))
+
+
 def listing_failures(listings: DataFrame) -> DataFrame:
     """``uid`` and error of every listing row that can't be scored, whatever the model."""
     error = F.coalesce(listing_error(listings), listing_prediction_error())

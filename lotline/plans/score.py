@@ -82,6 +82,37 @@ def accuracy_by_band(scored: DataFrame) -> DataFrame:
     return ev.accuracy_by_actual(rows.select(F.col(LABEL).alias("actual"), (F.col(LABEL) == F.col("prediction")).alias("correct")))
 
 
+# Single improvements of a home: one more of a counted feature, or a spa where there is none.
+ONE_MORE = ["numOfBathrooms", "numOfBedrooms", "garageSpaces", "numOfPatioAndPorchFeatures"]
+
+
+def improvement_gain(model: PipelineModel | None, listings: DataFrame, classes=PRICE_BANDS) -> DataFrame:
+    """How often one improvement moves a home to another predicted price band.
+
+    Every listing that can be scored is scored as it is and once more with each improvement
+    on its own. One row for each that applies to any listing: (improvement, listings, raised, lowered)."""
+    inputs = [c.name for c in listings.schema if c.name in {*RAW_NUMERIC, "city", "homeType"}]
+    error = F.coalesce(va.listing_error(listings), va.listing_prediction_error())
+    rows = listings.where(error.isNull()).select(F.struct(*inputs).alias("home"))
+    changes = {c: F.col("home").withField(c, F.col(f"home.{c}") + 1) for c in ONE_MORE}
+    changes["hasSpa"] = F.when(F.col("home.hasSpa") == 0, F.col("home").withField("hasSpa", F.lit(1).cast(listings.schema["hasSpa"].dataType)))
+    variants = F.array(*[F.when(v.isNotNull(), F.struct(F.lit(c).alias("improvement"), v.alias("changed"))) for c, v in changes.items()])
+
+    def band(frame: DataFrame, name: str) -> DataFrame:
+        """``frame`` with the order of the band predicted for the home in the columns of its inputs."""
+        if model is None:
+            return frame.withColumn(name, F.lit(None).cast("int"))
+        place = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("predicted"))
+        kept = [F.col(c) for c in frame.columns if c not in inputs]
+        return model.transform(frame).select(*kept, place.alias(name))
+
+    before = band(spread(rows).select("home", "home.*"), "before")
+    changed = before.select("before", F.inline(F.array_compact(variants)))
+    after = band(changed.select("before", "improvement", "changed.*"), "after").where("before is not null and after is not null")
+    return after.groupBy("improvement").agg(F.count("*").alias("listings"), F.count_if(F.col("after") > F.col("before")).alias("raised"),
+                                            F.count_if(F.col("after") < F.col("before")).alias("lowered"))
+
+
 def scorable_listings(listings: DataFrame) -> DataFrame:
     """Rows without a null or NaN numeric feature, given or derived (categories may be null or unseen)."""
     names = [f"num_{c}" for c in NUMERIC_FEATURES]

@@ -12,6 +12,7 @@ import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -230,6 +231,30 @@ def holdout_predictions(model: PipelineModel, test_rows: DataFrame) -> DataFrame
                          ev.correct(F.col(LABEL), F.col("predicted")).alias("correct"))
 
 
+def doubtful_labels(listings: DataFrame, parts: int = SCORE_FOLDS, setting: ForestSetting = DEFAULT_SETTING,
+                    classes=PRICE_BANDS) -> DataFrame:
+    """How much a model that never saw a listing doubts its price band: (uid, price_range, prediction, doubt).
+
+    Rows are dealt to ``parts`` by a hash of their key, and each part is judged by a forest
+    fitted on all others. ``doubt`` is by how much the likeliest band's probability exceeds
+    that of the row's own band; 0 where they agree."""
+    rows = prepare_training_rows(listings, classes).withColumn("part", F.pmod(F.xxhash64(KEY), F.lit(parts)))
+    own = F.coalesce(F.try_element_at("probabilities", "price_range"), F.lit(0.0))
+    out = []
+    for part in range(parts):
+        rest, judged = rows.where(F.col("part") != part), rows.where(F.col("part") == part)
+        if judged.isEmpty():
+            continue
+        if rest.isEmpty():
+            raise ValueError("all listings have the same key: none is left to learn from")
+        scored = holdout_predictions(fit_model(rest, setting), judged)
+        out.append(scored.select(KEY, F.col("actual").alias("price_range"), F.col("predicted").alias("prediction"), "probabilities", "confidence"))
+    if not out:
+        return rows.select(KEY, F.col(LABEL).alias("price_range"), F.col(LABEL).alias("prediction"), F.lit(0.0).alias("doubt"))
+    doubt = F.when(F.col("prediction") == F.col("price_range"), 0.0).otherwise(F.col("confidence") - own)
+    return reduce(DataFrame.unionByName, out).select(KEY, "price_range", "prediction", doubt.alias("doubt"))
+
+
 @dataclass
 class TrainingResult:
     model: PipelineModel

@@ -22,13 +22,14 @@ from lotline.operators import profile as pr
 from lotline.operators import sampling as sm
 from lotline.operators import text_features as tf
 from lotline.operators import validate as va
+from lotline.operators.nearest import nearest
 from lotline.operators.quantiles import approx_medians
 from lotline.operators.text_features import price_numeric
 from lotline.plans import model_store as ms
 from lotline.plans import score as sc
 from lotline.plans import text_analysis as ta
 from lotline.plans import train as tr
-from lotline.schema import LABEL, MEDIAN_COLUMNS
+from lotline.schema import LABEL, MEDIAN_COLUMNS, PRICE_BANDS
 from lotline.session import shared_dir
 from lotline.sources.tables import read_table, table_path
 from lotline.streaming import jobs as st
@@ -361,12 +362,13 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled listings split 80/20 with each band's exact test quota."""
-    return sm.stratified_split(_listings(spark, data_dir)).select("uid", LABEL, "split")
+    rows = sm.hashed_rows(_listings(spark, data_dir), ["uid", LABEL])
+    return sm.stratified_split(rows).select("uid", LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Labelled listings in k class-balanced folds."""
-    return sm.folds(_listings(spark, data_dir), k).select("uid", LABEL, "fold")
+    return sm.folds(sm.hashed_rows(_listings(spark, data_dir), ["uid", LABEL]), k).select("uid", LABEL, "fold")
 
 
 # Price model ------------------------------------------------------------------
@@ -487,6 +489,26 @@ def backtest_by_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.accuracy_by_band(sc.score_with_label(model, _listings(spark, data_dir)))
 
 
+def improvement_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which single improvement most often lifts a home into a higher predicted price band."""
+    model, _ = _model(spark, data_dir)
+    return sc.improvement_gain(model, _listings(spark, data_dir))
+
+
+def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose price band a model that never saw them doubts."""
+    shared_dir(spark)
+    return tr.doubtful_labels(_listings(spark, data_dir))
+
+
+def nearby_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest listings of a known price band for each valid request."""
+    shared_dir(spark)
+    valid, _ = va.request_intake(_requests(spark, data_dir))
+    known = _listings(spark, data_dir).where(F.col(LABEL).isin(PRICE_BANDS)).withColumnRenamed(LABEL, "price_range")
+    return nearest(valid, known, 5, "request_id", "uid", "price_range")
+
+
 def text_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether description features improve the price model, judged on the same test rows."""
     shared_dir(spark)
@@ -622,7 +644,15 @@ def text_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = st.start_text_features(spark, table_path(data_dir, "listings"), f"{folder}/table",
                                    f"{folder}/checkpoint", word_resources(spark, data_dir))
     st.run_to_end(query)
-    return spark.read.parquet(f"{folder}/table")
+    return spark.read.parquet(f"{folder}/table").select("uid", *tf.FEATURES)
+
+
+def request_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count requests, rejections and late arrivals per hour as requests arrive; return the counts."""
+    folder = _run_folder(spark, "request-health")
+    query = st.start_request_health(spark, table_path(data_dir, "score_requests"), f"{folder}/table", f"{folder}/checkpoint")
+    st.run_to_end(query)
+    return st.request_health(spark, f"{folder}/table")
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,3 +157,33 @@ def test_settings_that_share_trees_score_like_forests_of_their_own(prepared):
     assert shared[small] == tr.cross_validate(rows, [small], 2)[small]
     assert shared[shallow] == tr.cross_validate(rows, [shallow], 2)[shallow]
     assert len(shared[large]) == 2
+
+
+def test_improvements_match_scoring_changed_listings(spark, sf001, model):
+    listings = q._listings(spark, sf001).limit(400).withColumn("uid", F.monotonically_increasing_id()).checkpoint()
+
+    def bands(rows):
+        return {r.uid: PRICE_BANDS.index(r.prediction) for r in sc.score_listings(model, rows).where("success").collect()}
+
+    before, want = bands(listings), {}
+    for c in sc.ONE_MORE + ["hasSpa"]:
+        rows = listings.where("hasSpa = 0") if c == "hasSpa" else listings
+        after = {i: b for i, b in bands(rows.withColumn(c, (F.col(c) + 1).cast(rows.schema[c].dataType))).items() if i in before}
+        want[c] = (len(after), sum(b > before[i] for i, b in after.items()), sum(b < before[i] for i, b in after.items()))
+    # Validation also rejects changed homes beyond its limits; none of these is close to them.
+    got = {r.improvement: (r.listings, r.raised, r.lowered) for r in sc.improvement_gain(model, listings).collect()}
+    assert got == want
+    assert sc.improvement_gain(None, listings).count() == 0
+
+
+def test_doubtful_labels(spark, sf001):
+    listings = q._listings(spark, sf001)
+    wrong = listings.where("priceRange = '650000+'").limit(10).withColumns({"priceRange": F.lit("0-250000"), "uid": -1 - F.col("uid")})
+    rows = tr.doubtful_labels(listings.unionByName(wrong), parts=3, setting=SMALL).collect()
+    assert len(rows) == sm.labelled(listings).count() + wrong.count()
+    assert all(0 <= r.doubt <= 1 and (r.doubt == 0) >= (r.prediction == r.price_range) for r in rows)
+    sizes = [sum(r.price_range == b for r in rows) for b in PRICE_BANDS]
+    assert sum(r.prediction == r.price_range for r in rows) > max(sizes)
+    planted = [r.doubt for r in rows if r.uid < 0]  # made-up labels, several bands off
+    assert sum(planted) / len(planted) > 2 * sum(r.doubt for r in rows) / len(rows)
+    assert tr.doubtful_labels(listings.limit(0), parts=3, setting=SMALL).count() == 0

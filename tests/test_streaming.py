@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline import queries as q
+from lotline.functions.text import WordTables, load_resources
 from lotline.plans import score as sc
 from lotline.plans import train as tr
 from lotline.plans.model import ForestSetting
+from lotline.sources.tables import read_table
 from lotline.streaming import jobs as st
+from lotline.streaming.batch_tables import read_batches, write_batch
 from tests.helpers import assert_same_rows
 
 
@@ -61,3 +64,50 @@ def test_request_stream_matches_batch(spark, tiny, tmp_path):
     assert streamed.count() == streamed.select("request_id").distinct().count()
     cols = ["request_id", "batch_id", "property_index", "success", "error", "prediction", "confidence"]
     assert_same_rows(streamed.select(*cols).collect(), batch.select(*cols).collect())
+
+
+@pytest.mark.parametrize("forms", [0, 20_000])
+def test_text_stream_with_large_word_tables(spark, tiny, tmp_path, forms):
+    tables = [read_table(spark, tiny, name) for name in ("stop_words", "word_forms", "sentiment_lexicon")]
+    more = spark.range(forms).select(F.format_string("madeup%d", "id").alias("form"), F.lit("madeup").alias("lemma"))
+    words = load_resources(tables[0], tables[1].unionByName(more), tables[2], limit=10_000 if forms else 1)
+    assert isinstance(words, WordTables)
+    staged = _parts(q._listings(spark, tiny), str(tmp_path / "staged"), 2)
+    source, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in [*staged, None]:  # the last start finds nothing new
+        if part:
+            _move_files(part, source)
+        st.run_to_end(st.start_text_features(spark, source, sink, ckpt, words))
+    want = q.text_features(spark, tiny)
+    assert_same_rows(spark.read.parquet(sink).select(*want.columns).collect(), want.collect())
+
+
+def test_a_repeated_batch_is_written_once(spark, tmp_path):
+    table = str(tmp_path / "table")
+    os.makedirs(table)
+    assert read_batches(spark, table, "id long").count() == 0
+    for batch, n in [(0, 3), (1, 2), (1, 2)]:
+        write_batch(spark.range(n), table, batch)
+    assert read_batches(spark, table, "id long").count() == 5
+
+
+def test_request_health_counts_late_and_replayed_requests_once(spark, tiny, tmp_path):
+    requests = q._requests(spark, tiny)
+    staged = _parts(requests, str(tmp_path / "staged"), 2)
+    replays = str(tmp_path / "replays")
+    requests.limit(30).coalesce(1).write.parquet(replays)
+    source, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (staged[1], staged[0], replays):
+        _move_files(part, source)
+        st.run_to_end(st.start_request_health(spark, source, table, ckpt))
+    errors = {r.request_id: r.error for r in q.validate_rules(spark, tiny).collect()}
+    want = {}
+    for r in requests.dropDuplicates(["request_id"]).selectExpr(
+            "request_id", "unix_timestamp(sent_at) as sent", "unix_timestamp(received_at) as received").collect():
+        hour = r.sent - r.sent % 3600
+        n = want.setdefault(hour, [0, 0, 0])
+        for i, hit in enumerate((True, errors[r.request_id] is not None, r.received >= hour + 3600)):
+            n[i] += hit
+    got = {r.hour: [r.requests, r.rejected, r.late] for r in st.request_health(spark, table).selectExpr(
+        "unix_timestamp(hour_start) as hour", "requests", "rejected", "late").collect()}
+    assert got == want and sum(n[2] for n in want.values()) > 0
