@@ -110,3 +110,44 @@ def test_packing_holds_every_token_once(spark):
     for r in sorted(got, key=lambda r: r.offset):
         assert by_sequence.get(r.sequence_id, 0) == r.offset and r.end <= 2048
         by_sequence[r.sequence_id] = r.end
+
+
+def plain_coverage(text, item):
+    """Greedy tiling word by word: always the longest match of unused words, the first if several."""
+    text, item, covered = list(text), list(item), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] is not None and text[i + n] == item[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < 5:
+            return covered
+        text[i:i + n], item[j:j + n], covered = [None] * n, [None] * n, covered + n
+
+
+def test_contamination_matches_plain_tiling(spark):
+    rng, stock = random.Random(3), prose(900, 12)
+    items = {i: prose(i, 14) + stock + prose(i + 50, 8) for i in range(1, 9)} | {9: ["same"] * 9 + prose(9, 6), 10: stock + stock}
+    texts = {i: prose(i + 200, 20) + stock + prose(i + 300, 5) for i in range(20)} | {20: ["same"] * 60, 21: stock * 3, 22: []}
+    for i in range(30, 50):  # pieces of items in any order
+        words = items[rng.randrange(1, 11)]
+        cuts = sorted(rng.sample(range(len(words)), 3))
+        pieces = [words[a:b] for a, b in zip([0, *cuts], [*cuts, len(words)], strict=True)]
+        texts[i] = sum(rng.sample(pieces, rng.randrange(2, 5)), prose(i, 3))
+    want = {(i, k): n for i, t in texts.items() for k, w in items.items() if (n := plain_coverage(t, w)) >= 0.5 * len(w)}
+    found = find_contamination(frame(spark, [(i, " ".join(t)) for i, t in texts.items()]),
+                               spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.matched_words for r in found.collect()} == want
+    assert len(want) > 10
+
+
+def test_a_long_text_of_one_word_is_tiled_quickly(spark):
+    items = spark.createDataFrame([(1, "same " * 300), (2, "same " * 40 + " ".join(prose(1, 30)))], "item_id long, text string")
+    start = time.monotonic()
+    found = find_contamination(frame(spark, [(1, "same " * 80_000)]), items).collect()
+    assert {(r.item_id, r.matched_words) for r in found} == {(1, 300), (2, 40)}
+    assert time.monotonic() - start < 60
