@@ -26,6 +26,8 @@ NGRAMS = (1, 2, 3)
 TEXTS_PER_LANGUAGE = 4000
 #: More labels than this are no languages; the matrix is 128 KB for each.
 MAX_LANGUAGES = 1000
+#: Text worked on at a time; the arrays made for it take about 50 times the room.
+SLICE_BYTES = 1 << 20
 UNKNOWN = "und"
 
 
@@ -73,7 +75,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        for a, b in text_slices(batch.column(1)):
+        for a, b in text_slices(batch.column(1), limit=SLICE_BYTES):
             grams, bounds, _ = _grams(batch.column(1)[a:b])
             for i, language in enumerate(batch.column(0)[a:b].to_pylist()):
                 total = totals.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
@@ -128,7 +130,7 @@ def identify_language(df: DataFrame, model: LanguageModel, id_col: str = "doc_id
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for a, b in text_slices(batch.column(1), limit=2 << 20):
+            for a, b in text_slices(batch.column(1), limit=SLICE_BYTES):
                 best, chance = np.full(b - a, len(names) - 1), np.zeros(b - a)
                 grams, bounds, letters = _grams(batch.column(1)[a:b])
                 some = np.flatnonzero(letters)
