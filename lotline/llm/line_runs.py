@@ -1,16 +1,23 @@
 """Runs of lines that repeat across documents, found with a suffix array over lines.
 
 Lines are symbols, documents are strings of them. Suffixes are sorted by ever longer
-prefixes: the rank of one by its first n lines and that of the next suffix give its rank
-by n + 1 lines. All ranks of a round are made at once, by sorting the distinct pairs
-across the cluster. Suffixes with equal ranks are an interval of the suffix array whose
-longest common prefix has at least that many lines. Suffixes that share no prefix with
-any other leave after each round, so rounds get small quickly.
+prefixes: the rank of one by its first n lines, and that of the suffix n lines later,
+give its rank by 2n lines. All ranks of a round are made at once, by sorting the
+distinct pairs across the cluster. Suffixes with equal ranks are an interval of the
+suffix array whose longest common prefix has at least that many lines. Suffixes that
+share no prefix with any other leave after each round, and the rounds end when none is
+left. Up to the shortest run that counts, prefixes grow by one line, since shorter runs
+can count as well; from there on they double.
+
+Each later suffix of an interval is a copy of the first one. Copies that continue each
+other, in both places, are joined to one run of maximal length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.storage import saved
@@ -18,6 +25,9 @@ from lotline.llm.storage import saved
 MIN_LINES = 3
 #: Runs of fewer lines count as well if they have so many words.
 MIN_WORDS = 50
+#: A document is its id and the hash of its text, so rows that share only an id stay apart.
+DOCUMENT = ["id", "version"]
+PLACE = [*DOCUMENT, "at"]
 
 
 def _lines(text: Column) -> Column:
@@ -26,7 +36,7 @@ def _lines(text: Column) -> Column:
 
 def _intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that several suffixes share, with their rank in the order of the keys and the first place of each."""
-    shared = suffixes.groupBy(keys).agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    shared = suffixes.groupBy(keys).agg(F.min(F.struct(PLACE)).alias("first"), F.count("*").alias("n"))
     return saved(shared.filter("n > 1").repartitionByRange(*keys).sortWithinPartitions(*keys)
                  .select(*keys, F.monotonically_increasing_id().alias("new_rank"), "first"), "ranks")
 
@@ -40,39 +50,51 @@ def _least_lines(words: Column, at: Column, min_lines: int) -> Column:
     return F.coalesce(*least, F.lit(min_lines))
 
 
+def _maximal(copies: DataFrame) -> DataFrame:
+    """Copied stretches (id, version, at, n, first), joined where they overlap or touch in both places."""
+    diagonal = [*DOCUMENT, "source", "shift"]
+    so_far = Window.partitionBy(diagonal).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    runs = copies.select(*DOCUMENT, "at", (F.col("at") + F.col("n")).alias("end"),
+                         F.struct("first.id", "first.version").alias("source"),
+                         (F.col("at") - F.col("first.at")).alias("shift"))
+    runs = runs.withColumn("starts", F.coalesce(F.col("at") > F.max("end").over(before), F.lit(True)).cast("int"))
+    return runs.withColumn("run", F.sum("starts").over(so_far)).groupBy(*diagonal, "run").agg(
+        F.min("at").alias("at"), F.max("end").alias("end")).select(
+        *DOCUMENT, "at", (F.col("end") - F.col("at")).alias("run_lines"),
+        F.struct("source.id", "source.version", (F.col("at") - F.col("shift")).alias("at")).alias("first"))
+
+
 def repeated_runs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
-    """Places where a run of lines starts that also starts earlier: (id, at, run_lines, first).
+    """Runs of lines that also stand earlier: (id, version, at, run_lines, first).
 
-    Runs have ``min_lines`` lines, or fewer if they have MIN_WORDS words or are the whole
-    document. ``at`` counts the document's lines that aren't blank, from 0; ``first`` is
-    the earliest place (id, at) of the same lines.
+    Runs have at least ``min_lines`` lines, or fewer if they have MIN_WORDS words or are
+    the whole document. ``at`` counts the document's lines that aren't blank, from 0;
+    ``first`` is an earlier place (id, version, at) of the same lines; ``version`` is the
+    hash of the text. A run goes on while its lines have their first copy there; runs
+    with different sources may overlap.
     """
     filled = F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != "")
-    texts = df.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), filled.alias("lines")).select(
-        "id", "lines", F.transform("lines", lambda x: F.regexp_count(x, F.lit("\\S+"))).alias("words"))
-    suffixes = texts.select("id", F.posexplode(F.transform("lines", lambda x, i: F.struct(
-        F.xxhash64(F.trim(x)).alias("rank"), _least_lines(F.col("words"), i, min_lines).alias("least")))).alias("at", "line")
-    ).select("id", "at", "line.rank", "line.least")
-
-    def later(places: DataFrame, n: int) -> DataFrame:
-        return places.filter((F.col("least") <= n) & (F.struct("id", "at") != F.col("first"))).select(
-            "id", "at", F.lit(n).alias("run_lines"), "first")
-
-    def ranked(places: DataFrame, keys: list[str]) -> DataFrame:
-        return places.join(_intervals(places, keys), keys).select(
-            "id", "at", "least", F.col("new_rank").alias("rank"), "first")
-
-    suffixes, short = ranked(suffixes, ["rank"]), []
-    for n in range(1, min_lines):
-        following = suffixes.select("id", (F.col("at") - 1).alias("at"), F.col("rank").alias("next_rank"))
-        pairs = saved(suffixes.withColumn("first", F.when(F.col("least") <= n, F.col("first")))
-                      .join(following, ["id", "at"], "left"), "suffixes")
-        short.append(later(pairs, n))
-        suffixes = ranked(pairs.filter("next_rank is not null").drop("first"), ["rank", "next_rank"])
-    runs = later(suffixes, min_lines)
-    for shorter in short:
-        runs = runs.unionByName(shorter)
-    return runs
+    texts = df.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), filled.alias("lines")).select(
+        *DOCUMENT, "lines", F.transform("lines", lambda x: F.regexp_count(x, F.lit("\\S+"))).alias("words"))
+    lines = saved(texts.select(*DOCUMENT, F.transform("lines", lambda x, i: F.struct(
+        F.xxhash64(F.trim(x)).alias("rank"), _least_lines(F.col("words"), i, min_lines).alias("least"))).alias("lines"))
+        .dropDuplicates(DOCUMENT), "lines")
+    places = lines.select(*DOCUMENT, F.posexplode("lines").alias("at", "line")).select(
+        *DOCUMENT, "at", "line.rank", "line.least")
+
+    keys, n, copies = ["rank"], 1, []
+    while not copies or not places.isEmpty():
+        step = 1 if n < min_lines else n
+        following = Window.partitionBy(DOCUMENT).orderBy("at").rangeBetween(step, step)
+        ranked = saved(places.join(_intervals(places, keys), keys).select(
+            *DOCUMENT, "at", "least", F.col("new_rank").alias("rank"), F.when(F.col("least") <= n, F.col("first")).alias("first"),
+        ).withColumn("next_rank", F.max("rank").over(following)), "suffixes")
+        copies.append(ranked.filter((F.col("least") <= n) & (F.struct(PLACE) != F.col("first"))).select(
+            *DOCUMENT, "at", F.lit(n).alias("n"), "first"))
+        places, keys, n = ranked.filter("next_rank is not null").drop("first"), ["rank", "next_rank"], n + step
+    return _maximal(reduce(DataFrame.unionByName, copies))
 
 
 def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -87,13 +109,13 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
     lines that aren't blank.
 
     Null texts stay null. Rows without an id are returned unchanged. Rows that share
-    an id and a text count as one document. All other columns are kept.
+    an id and a text count as one document; those that share only an id are told apart. All other columns are kept.
     """
-    runs = repeated_runs(df, id_col, text_col, min_lines).groupBy("id").agg(
+    runs = repeated_runs(df, id_col, text_col, min_lines).groupBy(DOCUMENT).agg(
         F.collect_set(F.struct("at", "run_lines")).alias("runs"))
     longest = max(map(len, df.columns))
-    key, removed = "_" * (longest + 1), "_" * (longest + 2)  # names that no column of df has
-    removals = runs.select(F.col("id").alias(key), F.array_distinct(F.flatten(F.transform(
+    key, version, removed = ("_" * (longest + n) for n in (1, 2, 3))  # names that no column of df has
+    removals = runs.select(F.col("id").alias(key), F.col("version").alias(version), F.array_distinct(F.flatten(F.transform(
         "runs", lambda r: F.sequence(r["at"], r["at"] + r["run_lines"] - 1)))).alias(removed))
 
     def kept(lines: Column) -> Column:
@@ -107,7 +129,7 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
     source = F.col(text_col)
     shorter = F.element_at(F.transform(F.array(_lines(source)), kept), 1)
     n_lines = F.size(F.filter(_lines(source), lambda x: F.trim(x) != ""))
-    joined = df.join(removals, F.col(id_col) == F.col(key), "left")
+    joined = df.join(removals, (F.col(id_col) == F.col(key)) & (F.xxhash64(text_col) == F.col(version)), "left")
     return joined.select(
         *[F.when(F.col(removed).isNull(), source).otherwise(shorter).alias(c) if c == text_col else F.col(f"`{c}`")
           for c in df.columns if c not in ("n_lines", "n_removed")],

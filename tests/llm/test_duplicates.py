@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from lotline.llm.line_runs import remove_repeated_lines
+from lotline.llm.line_runs import remove_repeated_lines, repeated_runs
 from lotline.llm.near_duplicates import _fingerprints, least_matches, near_duplicates
 from lotline.llm.repeated_passages import remove_repeated_passages
 from tests.llm.rows import documents, frame, prose
@@ -90,6 +90,25 @@ def test_repeated_lines_match_a_scan(spark, min_lines):
     assert got == want
 
 
+def test_repeated_runs_are_maximal_copies_of_earlier_lines(spark):
+    page = [f"line {w}" for w in dict.fromkeys(prose(7, 60))]
+    texts = {1: page, 2: ["top", *page, "end"], 3: page[10:40], 4: [*page[5:9], "new", *page[20:27]], 5: ["same"] * 9}
+    runs = repeated_runs(frame(spark, [(i, "\n".join(x)) for i, x in texts.items()])).collect()
+    for r in runs:
+        assert (r.first.id, r.first.at) < (r.id, r.at)
+        source = texts[r.first.id][r.first.at:r.first.at + r.run_lines]
+        assert texts[r.id][r.at:r.at + r.run_lines] == source and len(source) == r.run_lines >= 3
+    found = sorted((r.id, r.at, r.run_lines, r.first.id, r.first.at) for r in runs if r.id < 5)
+    assert found == [(2, 1, len(page), 1, 0), (3, 0, 30, 1, 10), (4, 0, 4, 1, 5), (4, 5, 7, 1, 20)]
+
+
+def test_lines_of_documents_that_share_an_id(spark):
+    shared = ["a b", "c d", "e f"]
+    rows = [(1, "\n".join(shared))] * 40 + [(2, "\n".join(["x", *shared])), (2, "\n".join([*shared, "y"])), (2, "other\ntext\nlines")]
+    got = sorted((r.doc_id, r.text, r.n_removed) for r in remove_repeated_lines(frame(spark, rows)).collect())
+    assert got == [(1, "\n".join(shared), 0)] * 40 + [(2, "other\ntext\nlines", 0), (2, "x", 3), (2, "y", 3)]
+
+
 def test_line_removal_keeps_columns_of_any_name(spark):
     names = ["_id", "_removed", "runs", "at", "first", "_"]
     rows = [(i, "\n".join(["a b", "c d", "e f"]), *names) for i in (1, 2)]
