@@ -62,7 +62,16 @@ def test_repeated_passages_match_a_scan(spark):
             seen.add(window)
         want[i] = (len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode())
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows if r.doc_id is not None} == want
-    assert all(r.n_removed == 0 for r in rows if r.doc_id is None)
+    assert all(r.n_removed == 0 and not r.factors for r in rows if r.doc_id is None)
+    words = {i: spaced(text) for i, text in documents() if i is not None}
+    for r in rows:
+        for f in r.factors:  # each is a copy of an earlier place
+            assert (f.source_id, f.source_start) < (r.doc_id, f.start) and f.words >= 20
+            copy = words[r.doc_id][f.start:f.start + f.words]
+            assert len(copy) == f.words and copy == words[f.source_id][f.source_start:f.source_start + f.words]
+        assert len({k for f in r.factors for k in range(f.start, f.start + f.words)}) == r.n_removed
+    whole = {r.doc_id: [f.words for f in r.factors] for r in rows}
+    assert whole[2] == [120] and whole[51] == [9000]
 
 
 @pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
