@@ -30,8 +30,8 @@ from lotline.llm.storage import saved
 
 WINDOW_WORDS = 20
 PIECE_WORDS = 8
-#: The bitmap has at least 16 bits for each piece seen twice, until it has 2**29 bits (64 MB).
-BITS_PER_PIECE, MAX_BITMAP_BITS = 16, 29
+#: The bitmap has at least 64 bits for each piece seen twice, until it has 2**29 bits (64 MB).
+BITS_PER_PIECE, MAX_BITMAP_BITS = 64, 29
 FACTORS = "factors array<struct<start: int, words: int, source_id: long, source_start: int>>"
 
 
