@@ -115,7 +115,9 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None,
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     rows = turns.select(F.col(id_col).cast("long").alias("conv_id"), F.col(turn_col).alias("turn"), text(role_col).alias("role"),
                         text(text_col).alias("text")).filter("conv_id is not null")
-    blocks = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select(
+    # By a hash of the id: Spark leaves out a repartition by a column that the parts of a union already have,
+    # and may then merge the partitions of each part differently, which tears conversations apart.
+    blocks = rows.repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", "turn", "role", "text").select(
         "conv_id", "role", "text").mapInArrow(_blocks(block), _BLOCKS)
     if conversations is not None:
         silent = conversations.select(F.col(id_col).cast("long").alias("conv_id")).filter("conv_id is not null").distinct().join(

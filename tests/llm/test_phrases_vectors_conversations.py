@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotline.llm.collocations import mine_collocations
@@ -117,3 +118,22 @@ def test_turns_that_share_a_number_have_a_fixed_order(spark):
     rows = [(1, 1, "b", "x"), (1, 1, "a", "y"), (2, 1, "a", "y"), (2, 2, "b", "x"), (2, 2, "b", "x")]
     got = conversation_tree(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert sorted((r.depth, r.n_convs) for r in got) == [(0, 2), (1, 2), (2, 2), (3, 1)]
+
+
+def test_conversations_put_together_from_parts_stay_whole(spark):
+    # chat turns made up for the test: two short ones, then long ones, so that Spark merges the partitions of each part differently
+    long = lambda i, n: hashlib.sha512(f"{i % 7} {n} {i * (n > 4)}".encode()).hexdigest() * 2
+    talks = {i: tuple(("user", "hi" if n < 2 else long(i, n)) for n in range(9)) for i in range(300)}
+    rows = spark.createDataFrame([(i, n, *turn) for i, turns in talks.items() for n, turn in enumerate(turns)],
+                                 "conv_id long, turn long, role string, text string")
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn"))
+    first, rest = rows.filter("turn < 2").withColumn("turn", place), rows.filter("turn >= 2").withColumn("turn", place + 2)
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(smallest)
+    spark.conf.set(smallest, "4KB")
+    try:
+        got = conversation_tree(first.union(rest)).collect()
+    finally:
+        spark.conf.set(smallest, before)
+    key = lambda r: (r[0], r[1])
+    assert sorted(map(tuple, got), key=key) == sorted(plain_tree(talks), key=key)
