@@ -1,7 +1,11 @@
 import math
 import random
+from types import SimpleNamespace
 
-from lotline.operators.nearest import nearest
+import numpy as np
+import pandas as pd
+
+from lotline.operators.nearest import PLACES_PER_CELL, _boxes, _cuts, _deal, _home, _points, nearest
 
 
 def _km(a, b):
@@ -28,14 +32,29 @@ def test_nearest_matches_all_pairs(spark):
     queries = [(i, 30 + rng.gauss(0, 0.1), -97 + rng.gauss(0, 0.1)) for i in range(60)]
     queries += [(100 + i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(60)]
     queries += [(200, 30.0, -97.0), (201, 10.0, 179.999), (202, 90.0, 0.0), (203, -90.0, 180.0), (204, None, 0.0)]
-    got = {}
-    for r in nearest(spark.createDataFrame(queries, "request_id long, latitude double, longitude double"),
-                     spark.createDataFrame(places, "uid long, latitude double, longitude double, band string"),
-                     5, "request_id", "uid", "band").orderBy("request_id", "place").collect():
-        got.setdefault(r.request_id, []).append((r.place, r.uid, r.band, r.distance_km))
     clean = [p for p in places if p[1] is None or not math.isnan(p[1])]
     want = {i: [(n + 1, *x) for n, x in enumerate(_plain((lat, lon), clean, 5))] for i, lat, lon in queries if lat is not None}
-    assert got == want
+    for per_cell in (PLACES_PER_CELL, 20):
+        got = {}
+        for r in nearest(spark.createDataFrame(queries, "request_id long, latitude double, longitude double"),
+                         spark.createDataFrame(places, "uid long, latitude double, longitude double, band string"),
+                         5, "request_id", "uid", "band", per_cell=per_cell).orderBy("request_id", "place").collect():
+            got.setdefault(r.request_id, []).append((r.place, r.uid, r.band, r.distance_km))
+        assert got == want
+
+
+def test_queries_visit_few_cells():
+    rng = np.random.default_rng(3)
+    places, queries = (pd.DataFrame({"lat": 33 + rng.normal(0, 0.5, n), "lon": -112 + rng.normal(0, 0.5, n)}) for n in (40_000, 3_000))
+    queries.loc[:99, "lon"] = 60.0  # far from all places
+    cuts = _cuts(_points(places.iloc[:640]), 16)
+    found = pd.DataFrame(_points(places), columns=[*"xyz"]).groupby(_home(_points(places), *cuts[:2])).agg(["min", "max"])
+    found.columns = [f"{c}{'01'[side == 'max']}" for c, side in found.columns]
+    boxes = _boxes(found.rename_axis("cell").reset_index(), len(cuts[0]))
+    dealt = pd.concat(_deal(SimpleNamespace(value=cuts), SimpleNamespace(value=boxes), 5)([queries]))
+    visits = dealt.groupby(level=0).size()
+    assert len(found) == 32 and len(visits) == 3_000
+    assert visits.mean() < 4 and visits[:100].mean() < 8
 
 
 def test_all_places_if_there_are_few(spark):
