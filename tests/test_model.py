@@ -116,10 +116,14 @@ def test_search_machinery(prepared):
 
 def test_every_training_row_is_scored_in_its_fold(spark, tiny, monkeypatch):
     scored, accuracy = [], tr._accuracy_of_votes
+    learnt, score, fit = [], tr._score_group, tr.fit_model
+    monkeypatch.setattr(tr, "_score_group", lambda fold, group: learnt.append(fold.fit_rows.count() + fold.held_out.count()) or score(fold, group))
+    monkeypatch.setattr(tr, "fit_model", lambda rows, *setting, **more: learnt.append(rows.count()) or fit(rows, *setting, **more))
     monkeypatch.setattr(tr, "_accuracy_of_votes", lambda rows, votes: scored.append(rows.count()) or accuracy(rows, votes))
     result = tr.train_price_model(spark, q._listings(spark, tiny), [ForestSetting(2, 2)], search_folds=2, score_folds=3)
     n = result.summary["n_train"]
-    assert n > tr.SCORE_ROWS and sum(scored[:2]) == n and sum(scored[2:]) == n and len(scored) == 5
+    assert learnt == [n] * 6  # each fold with all others, and the final fit
+    assert n > 400 and sum(scored[:2]) == n and sum(scored[2:]) == n and len(scored) == 5
 
 
 def test_drawn_settings_distinct_and_in_grid():
